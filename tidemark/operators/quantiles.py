@@ -25,9 +25,12 @@ def nearest_rank(df: DataFrame, groups: Sequence[str], value: str,
     """
     groups = list(groups)
     base = df.select(*groups, value).filter(F.col(value).isNotNull())
+    # Row ids must be identical in the two branches that read them, so the
+    # sorted, numbered rows are materialised once in the checkpoint folder.
     ordered = (base.orderBy(*groups, value)
                    .withColumn("_rid", F.monotonically_increasing_id())
-                   .withColumn("_pid", F.shiftright("_rid", 33)))
+                   .withColumn("_pid", F.shiftright("_rid", 33))
+                   .checkpoint())
 
     parts = (ordered.groupBy("_pid", *groups)
                     .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_rid0")))

@@ -62,3 +62,69 @@ def session_summary(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -
     s = sessionize(df, key, ts, gap_seconds)
     return (s.groupBy(key, "session_start")
              .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_events")))
+
+
+MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def session_rollup(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
+                   bucket_seconds: int = 3600,
+                   measures: dict[str, tuple] | None = None) -> DataFrame:
+    """One row per session with mergeable measures, in a single pass over the events.
+
+    Events are ordered per (key, time bucket) and cut into *local* sessions
+    at pauses longer than ``gap_seconds``; local sessions are aggregated
+    right away (map-side combined), so only one row per local session
+    leaves the first stage.  Local sessions are then merged across bucket
+    edges on that small table, whose size per key is bounded by the time
+    span, not by the key's event count.
+
+    ``measures`` maps an output name to ``(row_expression, merge)`` where
+    merge is ``"sum"``, ``"min"``, ``"max"`` or ``"distinct"`` (a count of
+    distinct non-null values).  Returns key, session_start, session_end,
+    n_events and the measures.
+    """
+    measures = measures or {}
+    gap = gap_seconds * 1_000_000
+    bucket = bucket_seconds * 1_000_000
+    cols = {name: expr for name, (expr, _) in measures.items()}
+    x = (df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+           .select(key, F.unix_micros(F.col(ts)).alias("_us"),
+                   *[expr.alias(f"_m_{name}") for name, expr in cols.items()])
+           .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket)).cast("long")))
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
+    prev = F.lag("_us").over(in_bucket)
+    x = x.withColumn("_starts", prev.isNull() | (F.col("_us") - prev > gap))
+    x = x.withColumn("_local", F.max(F.when(F.col("_starts"), F.col("_us"))).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    def local_agg(name, merge):
+        c = F.col(f"_m_{name}")
+        if merge == "distinct":
+            return F.collect_set(c).alias(f"_m_{name}")
+        return MERGES[merge](c).alias(f"_m_{name}")
+
+    local = x.groupBy(key, "_local").agg(
+        F.max("_us").alias("_end"), F.count(F.lit(1)).alias("n_events"),
+        *[local_agg(name, merge) for name, (_, merge) in measures.items()])
+
+    per_key = Window.partitionBy(key).orderBy("_local")
+    prev_end = F.max("_end").over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+    local = local.withColumn("_new", prev_end.isNull() | (F.col("_local") - prev_end > gap))
+    local = local.withColumn("_start", F.max(F.when(F.col("_new"), F.col("_local"))).over(
+        per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    def merge_agg(name, merge):
+        c = F.col(f"_m_{name}")
+        if merge == "distinct":
+            return F.size(F.array_distinct(F.flatten(F.collect_list(c)))).cast("bigint").alias(name)
+        if merge == "sum":
+            return F.sum(c).alias(name)
+        return MERGES[merge](c).alias(name)
+
+    return (local.groupBy(key, "_start")
+                 .agg(F.max("_end").alias("_end"), F.sum("n_events").alias("n_events"),
+                      *[merge_agg(name, merge) for name, (_, merge) in measures.items()])
+                 .select(key, F.timestamp_micros("_start").alias("session_start"),
+                         F.timestamp_micros("_end").alias("session_end"), "n_events",
+                         *measures.keys()))

@@ -16,7 +16,7 @@ from tidemark.functions.columns import (json_object, safe_ratio, search_term,
                                         seconds_between, url_path, utc_date, variant_field)
 from tidemark.operators.quantiles import nearest_rank
 from tidemark.operators.ranking import top_k
-from tidemark.operators.sessions import sessionize
+from tidemark.operators.sessions import session_rollup
 from tidemark.plans.common import clean_events
 from tidemark.sources.tables import ShopTables
 
@@ -39,11 +39,9 @@ def daily_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _user_sessions(ev: DataFrame) -> DataFrame:
-    s = sessionize(ev.filter(F.col("user_id").isNotNull()), "user_id", "event_ts")
-    return s.groupBy("user_id", "session_start").agg(
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(F.col("event_type") == "purchase", 1)).alias("n_purchases"))
+    purchase = (F.col("event_type") == "purchase").cast("long")
+    return session_rollup(ev, "user_id", "event_ts",
+                          measures={"n_purchases": (purchase, "sum")})
 
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -54,12 +52,9 @@ def user_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def device_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Sessions per device (anonymous visits included), split at pauses over 30 minutes."""
-    s = sessionize(_events(spark, base), "device_id", "event_ts")
-    agg = s.groupBy("device_id", "session_start").agg(
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("user_id").alias("n_users"))
-    return agg.withColumn("is_bounce", F.col("n_events") == 1)
+    s = session_rollup(_events(spark, base), "device_id", "event_ts",
+                       measures={"n_users": (F.col("user_id"), "distinct")})
+    return s.withColumn("is_bounce", F.col("n_events") == 1)
 
 
 def _session_lengths(ev: DataFrame) -> DataFrame:
