@@ -122,11 +122,15 @@ def nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
 
 
-def search_term(url: str | Column) -> Column:
-    """The search term in ``q``: percent-decoded, trimmed, lower-cased, NFC.
+def raw_search_term(url: str | Column) -> Column:
+    """The search term in ``q``: percent-decoded, trimmed and lower-cased (not yet NFC).
 
     Empty or missing terms give null.
     """
-    decoded = F.try_url_decode(query_param(url, "q"))
-    term = nfc(F.lower(F.trim(decoded)))
+    term = F.lower(F.trim(F.try_url_decode(query_param(url, "q"))))
     return F.when(term != "", term)
+
+
+def search_term(url: str | Column) -> Column:
+    """:func:`raw_search_term` followed by NFC normalisation (one UDF call per row)."""
+    return nfc(raw_search_term(url))

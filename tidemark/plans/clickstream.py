@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import (json_object, safe_ratio, search_term,
+from tidemark.functions.columns import (json_object, nfc, raw_search_term, safe_ratio,
                                         seconds_between, url_path, utc_date, variant_field)
 from tidemark.operators.quantiles import nearest_rank
 from tidemark.operators.ranking import top_k
@@ -128,12 +128,20 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_search_terms(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    """The k most frequent normalised search terms per UTC day."""
+    """The k most frequent normalised search terms per UTC day.
+
+    Searches are first reduced to (day, raw term, user) counts; Unicode NFC
+    normalisation (a Python step) then runs once per distinct raw term, not
+    once per search event.
+    """
     ev = _events(spark, base).filter(F.col("event_type") == "search")
-    terms = ev.select(utc_date("event_ts").alias("day"), search_term("page_url").alias("term"),
-                      "user_id").filter(F.col("term").isNotNull())
-    counts = terms.groupBy("day", "term").agg(
-        F.count(F.lit(1)).alias("n_searches"), F.count_distinct("user_id").alias("n_users"))
+    per = (ev.select(utc_date("event_ts").alias("day"), raw_search_term("page_url").alias("_raw"),
+                     "user_id")
+             .filter(F.col("_raw").isNotNull())
+             .groupBy("day", "_raw", "user_id").agg(F.count(F.lit(1)).alias("_n")))
+    terms = per.select("_raw").distinct().withColumn("term", nfc(F.col("_raw")))
+    counts = (per.join(terms, "_raw").groupBy("day", "term")
+                 .agg(F.sum("_n").alias("n_searches"), F.count_distinct("user_id").alias("n_users")))
     ranked = top_k(counts, ["day"], [F.col("n_searches").desc(), F.col("term")], k)
     return ranked.select("day", F.col("rank").cast("int"), "term", "n_searches", "n_users")
 
