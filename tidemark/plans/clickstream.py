@@ -277,20 +277,43 @@ def sliding_active_users(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"), F.sum("_n").cast("bigint").alias("n_events"))
 
 
+def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
+                    exact_below: int = 20_000, name: str = "n_est",
+                    extra: tuple = ()) -> DataFrame:
+    """Per group: a distinct-count estimate of ``value`` plus ``extra`` aggregates.
+
+    Large groups use the HyperLogLog++ sketch (relative standard error
+    ``rsd``), whose few kilobytes per group are all that is shuffled.  A
+    sketch is least reliable on small groups, where one register collision
+    is already a visible error, so groups estimated below ``exact_below``
+    are counted exactly; that second pass only touches small groups, so its
+    cost is bounded by ``exact_below`` distinct values per group.
+    """
+    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_hll"), *extra)
+    small = est.filter(F.col("_hll") < exact_below).select(group)
+    exact = (df.join(small, group, "left_semi").groupBy(group)
+               .agg(F.count_distinct(value).alias("_exact")))
+    return (est.join(exact, group, "left")
+               .withColumn(name, F.coalesce("_exact", "_hll").cast("double"))
+               .drop("_hll", "_exact"))
+
+
 def approx_daily_users(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: exact known-user events and a HyperLogLog++ estimate of distinct users."""
-    ev = _events(spark, base).filter(F.col("user_id").isNotNull())
-    return ev.groupBy(utc_date("event_ts").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est"),
-        F.count(F.lit(1)).alias("n_events"))
+    """Per UTC day: exact known-user events and an estimate of distinct users."""
+    ev = (_events(spark, base).filter(F.col("user_id").isNotNull())
+          .select(utc_date("event_ts").alias("day"), "user_id"))
+    out = approx_distinct(ev, "day", "user_id", rsd, name="n_users_est",
+                          extra=(F.count(F.lit(1)).alias("n_events"),))
+    return out.select("day", "n_users_est", "n_events")
 
 
 def approx_page_reach(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Per page path: exact views and a HyperLogLog++ estimate of distinct devices."""
-    ev = _events(spark, base).filter(F.col("event_type") == "page_view")
-    return ev.groupBy(url_path("page_url").alias("path")).agg(
-        F.count(F.lit(1)).alias("n_views"),
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("n_devices_est"))
+    """Per page path: exact views and an estimate of distinct devices."""
+    ev = (_events(spark, base).filter(F.col("event_type") == "page_view")
+          .select(url_path("page_url").alias("path"), "device_id"))
+    out = approx_distinct(ev, "path", "device_id", rsd, name="n_devices_est",
+                          extra=(F.count(F.lit(1)).alias("n_views"),))
+    return out.select("path", "n_views", "n_devices_est")
 
 
 def approx_top_products(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
