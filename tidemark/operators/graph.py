@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def bipartite_components(pairs: DataFrame, left: str, right: str,
                          max_iterations: int = 1000) -> DataFrame:
@@ -21,6 +23,7 @@ def bipartite_components(pairs: DataFrame, left: str, right: str,
     ``left`` and ``component``.  Minimum labels are propagated through the
     ``right`` vertices until no label changes (the fixed point).
     """
+    checkpoint_root(pairs.sparkSession)
     edges = pairs.select(left, right).filter(
         F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
     labels = edges.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
@@ -52,6 +55,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     consecutive steps (checked every ``check_every`` steps).  Returns
     (vertex, score) with scores summing to 1.
     """
+    checkpoint_root(edges.sparkSession)
     e = (edges.groupBy(src, dst).agg(F.sum(weight).alias("_w"))
               .withColumn("_w", F.col("_w") / F.sum("_w").over(Window.partitionBy(src)))
               .checkpoint())

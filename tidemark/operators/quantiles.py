@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def nearest_rank(df: DataFrame, groups: Sequence[str], value: str,
                  probs: Mapping[str, float]) -> DataFrame:
@@ -23,6 +25,7 @@ def nearest_rank(df: DataFrame, groups: Sequence[str], value: str,
     group's values at or below it, i.e. the value of rank ceil(p·n).
     Null values are ignored; groups are those with at least one value.
     """
+    checkpoint_root(df.sparkSession)
     groups = list(groups)
     base = df.select(*groups, value).filter(F.col(value).isNotNull())
     # Row ids must be identical in the two branches that read them, so the

@@ -102,9 +102,10 @@ class ShopTables:
     """
 
     def __init__(self, spark: SparkSession, base: str):
-        from tidemark.session import use_utc
+        from tidemark.session import checkpoint_root, use_utc
 
         use_utc(spark)
+        checkpoint_root(spark)
         self.spark = spark
         self.base = base
 
