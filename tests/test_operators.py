@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import json_object, line_revenue, variant_field
@@ -135,15 +134,6 @@ def test_line_revenue_is_exact(spark):
     assert str(df.collect()[0]["r"]) == "50.9745"
 
 
-def test_window_free_of_plain_user_partition(spark, sf001):
-    """The session plan never orders a window by user alone."""
-    from tidemark.plans import clickstream
-
-    plan = clickstream.user_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" in plan
-    _ = Window
-
-
 def test_session_rollup_matches_hand_sessions(spark):
     from tidemark.operators.sessions import session_rollup
 

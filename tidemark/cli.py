@@ -52,6 +52,7 @@ def stream_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="tidemark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

@@ -23,6 +23,7 @@ REVENUE_TYPE = "decimal(38,4)"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -49,10 +50,12 @@ def sum_revenue(c: str | Column = "revenue", name: str = "revenue") -> Column:
 
 
 def zero_if_null(c: Column, dtype: str = REVENUE_TYPE) -> Column:
+    """``c``, or zero of ``dtype`` when null (empty groups after an outer join)."""
     return F.coalesce(c, F.lit(0).cast(dtype))
 
 
 def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a timestamp (the session time zone is UTC)."""
     return F.to_date(col(ts))
 
 
@@ -67,6 +70,7 @@ def week_start(ts: str | Column) -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
+    """Start of the hour of a timestamp."""
     return F.date_trunc("hour", col(ts))
 
 
