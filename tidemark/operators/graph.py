@@ -64,6 +64,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     out_degree = e.select(F.col(src).alias("vertex")).distinct().withColumn("_has_out", F.lit(True))
     vertices = vertices.join(out_degree, "vertex", "left").checkpoint()
     n = vertices.count()
+    if n == 0:
+        return vertices.select("vertex", F.lit(0.0).alias("score"))
     ranks = vertices.select("vertex", "_has_out", F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
     for step in range(1, max_iterations + 1):

@@ -24,7 +24,7 @@ from tidemark.operators.dedupe import latest_per_key
 from tidemark.plans.common import (clean_events, counted_lines, current_shoppers,
                                    small_dimension, unambiguous_orders)
 from tidemark.session import run_folder
-from tidemark.sources.tables import ShopTables, SCHEMAS
+from tidemark.sources.tables import SCHEMAS, ShopTables, read_output
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
 LINE_COLUMNS = [f.name for f in SCHEMAS["order_lines"].fields]
@@ -119,7 +119,7 @@ def dedupe_web_events(spark: SparkSession, base: str, out: str | None = None) ->
     out = _out(spark, out, "dedupe_web_events")
     ev = clean_events(t.web_events).select(*EVENT_COLUMNS)
     _save(ev.withColumn("event_date", utc_date("event_ts")), f"{out}/events", ["event_date"])
-    return spark.read.parquet(f"{out}/events").select(*EVENT_COLUMNS)
+    return read_output(spark, f"{out}/events", SCHEMAS["web_events"]).select(*EVENT_COLUMNS)
 
 
 def _event_failures(ev: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def order_facts(spark: SparkSession, base: str, out: str | None = None) -> DataF
                           F.col("revenue").cast("decimal(38,4)").alias("revenue")))
     _save(facts.withColumn("order_month", month_start("order_ts")), f"{out}/facts",
           ["order_month"])
-    return spark.read.parquet(f"{out}/facts").select(*facts.columns)
+    return read_output(spark, f"{out}/facts", facts.schema).select(*facts.columns)
 
 
 def order_total_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -421,7 +421,8 @@ def events_by_day_backfill(spark: SparkSession, base: str, out: str | None = Non
                .partitionBy("event_date").parquet(f"{out}/events"))
         spark.createDataFrame([(new_mark.strftime("%Y-%m-%d %H:%M:%S.%f"),)], "last_ingest_ts string") \
              .coalesce(1).write.mode("overwrite").json(f"{out}/_state")
-    written = spark.read.parquet(f"{out}/events")
+    written = read_output(spark, f"{out}/events", SCHEMAS["web_events"]).withColumn(
+        "event_date", utc_date("event_ts"))
     late = utc_date("ingest_ts") > F.col("event_date")
     return written.groupBy(F.col("event_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"), F.count(F.when(late, 1)).alias("n_late"),

@@ -94,6 +94,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a table a job wrote, with its known schema; empty if nothing was written.
+
+    A partitioned write of zero rows, or a stream that has not committed a
+    batch yet, leaves no data files, so the schema cannot come from them.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:  # the folder does not exist yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class ShopTables:
     """Lazy access to the raw shop tables under one base path.
 
