@@ -100,10 +100,13 @@ def query_param(url: str | Column, name: str) -> Column:
 def json_object(text: str | Column) -> Column:
     """Parse JSON text as a variant when it is a syntactically valid object.
 
-    Null for malformed text and for valid JSON that is not an object.
+    Null for malformed text and for valid JSON that is not an object (text
+    that parses and starts with '{' is an object).  Select the result as a
+    column once and derive fields from that column, so each text is parsed
+    a single time.
     """
-    v = F.try_parse_json(col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    t = col(text)
+    return F.when(F.ltrim(t).startswith("{"), F.try_parse_json(t))
 
 
 def variant_field(v: Column, path: str, dtype: str) -> Column:

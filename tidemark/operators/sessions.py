@@ -53,17 +53,6 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
                   .drop("_us", "_b", "_flag", "_start_in_b", "_first_new", "_bmin", "_carry"))
 
 
-def session_summary(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
-    """One row per session: key, session_start, session_end, n_events.
-
-    Extra per-session measures can be added by aggregating the output of
-    :func:`sessionize` directly.
-    """
-    s = sessionize(df, key, ts, gap_seconds)
-    return (s.groupBy(key, "session_start")
-             .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_events")))
-
-
 MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 

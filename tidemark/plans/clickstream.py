@@ -188,7 +188,8 @@ def cart_abandonment(spark: SparkSession, base: str) -> DataFrame:
 def ab_test_conversion(spark: SparkSession, base: str) -> DataFrame:
     """Purchase conversion of known users per A/B variant, with a two-proportion z score."""
     ev = _events(spark, base).filter(F.col("user_id").isNotNull())
-    ab = variant_field(json_object("props"), "$.ab", "string")
+    ev = ev.withColumn("_props", json_object("props"))
+    ab = variant_field(F.col("_props"), "$.ab", "string")
     first = (ev.select("user_id", F.struct("event_ts", "event_id", ab.alias("ab")).alias("_e"))
                .filter(F.col("_e.ab").isNotNull())
                .groupBy("user_id").agg(F.min("_e").alias("_e"))
@@ -250,8 +251,9 @@ def ingest_delay_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_by_referrer(spark: SparkSession, base: str) -> DataFrame:
     """Clickstream purchase revenue per traffic source (props.ref) and A/B variant (props.ab)."""
-    ev = _events(spark, base).filter(F.col("event_type") == "purchase")
-    v = json_object("props")
+    ev = (_events(spark, base).filter(F.col("event_type") == "purchase")
+          .withColumn("_props", json_object("props")))
+    v = F.col("_props")
     x = ev.select(F.coalesce(variant_field(v, "$.ref", "string"), F.lit("unknown")).alias("ref"),
                   F.coalesce(variant_field(v, "$.ab", "string"), F.lit("unknown")).alias("ab"),
                   "user_id", "value")
@@ -278,7 +280,7 @@ def sliding_active_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
-                    exact_below: int = 20_000, name: str = "n_est",
+                    exact_below: int = 1_000, name: str = "n_est",
                     extra: tuple = ()) -> DataFrame:
     """Per group: a distinct-count estimate of ``value`` plus ``extra`` aggregates.
 
@@ -348,8 +350,8 @@ def stratified_event_sample(spark: SparkSession, base: str, fraction: float = 0.
 
 def parse_event_props(spark: SparkSession, base: str) -> DataFrame:
     """Typed fields of each event's JSON props, with a validity flag."""
-    ev = _events(spark, base)
-    v = json_object("props")
+    ev = _events(spark, base).withColumn("_props", json_object("props"))
+    v = F.col("_props")
     return ev.select("event_id", v.isNotNull().alias("props_ok"),
                      variant_field(v, "$.ref", "string").alias("ref"),
                      variant_field(v, "$.pos", "int").alias("pos"),

@@ -406,14 +406,18 @@ def events_by_day_backfill(spark: SparkSession, base: str, out: str | None = Non
     except Exception:
         state = None
     arrived = raw if state is None else raw.filter(F.col("ingest_ts") > F.lit(state).cast("timestamp"))
-    touched = arrived.select(utc_date("event_ts").alias("event_date")).distinct().checkpoint()
-    touched = small_dimension(touched)
-    # Every delivery of any event with a copy on a touched day; the earliest copy decides its day.
-    ids = (raw.withColumn("event_date", utc_date("event_ts"))
-              .join(touched, "event_date", "left_semi").select("event_id").distinct())
-    events = (clean_events(raw.join(ids, "event_id", "left_semi"))
-              .withColumn("event_date", utc_date("event_ts"))
-              .join(touched, "event_date", "left_semi"))
+    if state is None:
+        # First run: every day is new, so all events are written.
+        events = clean_events(raw).withColumn("event_date", utc_date("event_ts"))
+    else:
+        touched = small_dimension(
+            arrived.select(utc_date("event_ts").alias("event_date")).distinct().checkpoint())
+        # Every delivery of any event with a copy on a touched day; the earliest copy decides its day.
+        ids = (raw.withColumn("event_date", utc_date("event_ts"))
+                  .join(touched, "event_date", "left_semi").select("event_id").distinct())
+        events = (clean_events(raw.join(ids, "event_id", "left_semi"))
+                  .withColumn("event_date", utc_date("event_ts"))
+                  .join(touched, "event_date", "left_semi"))
     new_mark = arrived.agg(F.max("ingest_ts").alias("m")).collect()[0]["m"]
     if new_mark is not None:
         (events.select(*EVENT_COLUMNS, "event_date").write.mode("overwrite")

@@ -8,20 +8,14 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All calendar arithmetic (dates, months, hours) is defined in UTC.
+    """All calendar arithmetic (dates, weeks, months, hours) is defined in UTC.
 
-    Also makes sure adaptive execution is on, so shuffle partitions are
-    coalesced at runtime, small join sides are broadcast once their real size
-    is known, and skewed join partitions are split.
+    Sets the session time zone; other settings, such as adaptive execution
+    (on by default and relied on for skew splitting and runtime broadcast),
+    are left as the session has them.
     """
-    conf = spark.conf
-    if conf.get("spark.sql.session.timeZone", None) != "UTC":
-        conf.set("spark.sql.session.timeZone", "UTC")
-    for key in ("spark.sql.adaptive.enabled",
-                "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.adaptive.coalescePartitions.enabled"):
-        if conf.get(key, "true") != "true":
-            conf.set(key, "true")
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
