@@ -154,3 +154,20 @@ def test_session_rollup_matches_hand_sessions(spark):
     for (k, start), (_, n_u, end) in got.items():
         members = [(t, u) for kk, t, u in rows if kk == k and t is not None and start <= t <= end]
         assert n_u == len({u for _, u in members if u is not None})
+
+
+def test_clean_events_filter_applies_to_the_winning_copy(spark):
+    # Made-up clickstream rows: event 1's first copy is a purchase, its later copy a view.
+    rows = [(1, "2025-03-01 10:00:00", "2025-03-01 10:01:00", "purchase", "u1"),
+            (1, "2025-03-01 10:00:00", "2025-03-01 10:05:00", "page_view", "u1"),
+            (2, "2025-03-01 11:00:00", "2025-03-01 11:01:00", " PAGE_VIEW", "u2"),
+            (3, "2025-03-01 12:00:00", "2025-03-01 12:09:00", "page_view", "u3"),
+            (3, "2025-03-01 12:00:00", "2025-03-01 12:02:00", "page_view", "u3b")]
+    df = (spark.createDataFrame(rows, "event_id bigint, event_ts string, ingest_ts string, "
+                                      "event_type string, page_url string")
+               .withColumn("event_ts", F.col("event_ts").cast("timestamp"))
+               .withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp")))
+    pv = F.col("event_type") == "page_view"
+    got = sorted((r["event_id"], r["page_url"]) for r in clean_events(df, pv).collect())
+    want = sorted((r["event_id"], r["page_url"]) for r in clean_events(df).filter(pv).collect())
+    assert got == want == [(2, "u2"), (3, "u3b")]

@@ -23,8 +23,8 @@ from tidemark.sources.tables import ShopTables
 FUNNEL_STEPS = ("page_view", "add_to_cart", "purchase")
 
 
-def _events(spark: SparkSession, base: str) -> DataFrame:
-    return clean_events(ShopTables(spark, base).web_events)
+def _events(spark: SparkSession, base: str, where=None) -> DataFrame:
+    return clean_events(ShopTables(spark, base).web_events, where)
 
 
 def daily_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -148,7 +148,7 @@ def top_search_terms(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 def top_pages(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k most viewed page paths (query string and fragment removed) per UTC day."""
-    ev = _events(spark, base).filter(F.col("event_type") == "page_view")
+    ev = _events(spark, base, F.col("event_type") == "page_view")
     counts = (ev.select(utc_date("event_ts").alias("day"), url_path("page_url").alias("path"),
                         "device_id")
                 .groupBy("day", "path")
@@ -284,20 +284,29 @@ def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
                     extra: tuple = ()) -> DataFrame:
     """Per group: a distinct-count estimate of ``value`` plus ``extra`` aggregates.
 
-    Large groups use the HyperLogLog++ sketch (relative standard error
-    ``rsd``), whose few kilobytes per group are all that is shuffled.  A
-    sketch is least reliable on small groups, where one register collision
-    is already a visible error, so groups estimated below ``exact_below``
-    are counted exactly; that second pass only touches small groups, so its
-    cost is bounded by ``exact_below`` distinct values per group.
+    A HyperLogLog++ sketch costs a fixed buffer per group (about 13 KB at 1%
+    error), which only pays off for large groups; a long tail of small
+    groups is cheaper to count exactly, and there a single register
+    collision would already be a visible error.  So groups are routed by
+    their exact count of non-null values (an upper bound on their distinct
+    values): groups with fewer than ``exact_below`` are counted exactly,
+    larger ones by the sketch, and a sketch result under ``exact_below`` is
+    recounted exactly.  All three passes read the same two columns, so the
+    input is computed once and its shuffle reused.  Every exact pass is bounded by ``exact_below`` distinct values
+    per group; from about a thousand values up the sketch's standard error
+    (under 1%) keeps a 5% bound many deviations away.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_hll"), *extra)
-    small = est.filter(F.col("_hll") < exact_below).select(group)
-    exact = (df.join(small, group, "left_semi").groupBy(group)
+    sizes = df.groupBy(group).agg(F.count(value).alias("_rows"), *extra)
+    large = sizes.filter(F.col("_rows") >= exact_below).select(group)
+    sketched = (df.join(large, group, "left_semi").groupBy(group)
+                  .agg(F.approx_count_distinct(value, rsd).alias("_hll")))
+    few = sketched.filter(F.col("_hll") < exact_below).select(group)
+    exact_groups = sizes.filter(F.col("_rows") < exact_below).select(group).unionByName(few)
+    exact = (df.join(exact_groups, group, "left_semi").groupBy(group)
                .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, group, "left")
-               .withColumn(name, F.coalesce("_exact", "_hll").cast("double"))
-               .drop("_hll", "_exact"))
+    return (sizes.join(sketched, group, "left").join(exact, group, "left")
+                 .withColumn(name, F.coalesce("_exact", "_hll").cast("double"))
+                 .drop("_rows", "_hll", "_exact"))
 
 
 def approx_daily_users(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
@@ -311,7 +320,7 @@ def approx_daily_users(spark: SparkSession, base: str, rsd: float = 0.01) -> Dat
 
 def approx_page_reach(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Per page path: exact views and an estimate of distinct devices."""
-    ev = (_events(spark, base).filter(F.col("event_type") == "page_view")
+    ev = (_events(spark, base, F.col("event_type") == "page_view")
           .select(url_path("page_url").alias("path"), "device_id"))
     out = approx_distinct(ev, "path", "device_id", rsd, name="n_devices_est",
                           extra=(F.count(F.lit(1)).alias("n_views"),))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import line_revenue, norm_lower
@@ -53,10 +53,25 @@ def unambiguous_orders(orders: DataFrame) -> DataFrame:
                     .withColumn("status", norm_lower("status")))
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """One row per event_id, the earliest-arriving copy, event_type normalised."""
-    first = first_per_key(events, ["event_id"], [F.col("ingest_ts"), F.col("event_ts")])
-    return first.withColumn("event_type", norm_lower("event_type"))
+def clean_events(events: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per event_id, the earliest-arriving copy, event_type normalised.
+
+    ``where`` keeps only clean events that satisfy it (it may use the
+    normalised event_type).  Catalyst cannot push such a filter below the
+    dedupe, since the copy that wins decides.  So the winners are chosen on
+    the three narrow columns (event_id, ingest_ts, event_ts) and the wide
+    rows are joined back only where they pass the filter: a report on one
+    event type shuffles the long URL and JSON text of that type only.
+    Copies that share (event_id, ingest_ts) are identical, so that pair
+    names the winning row.
+    """
+    if where is None:
+        first = first_per_key(events, ["event_id"], [F.col("ingest_ts"), F.col("event_ts")])
+        return first.withColumn("event_type", norm_lower("event_type"))
+    winners = first_per_key(events.select("event_id", "ingest_ts", "event_ts"), ["event_id"],
+                            [F.col("ingest_ts"), F.col("event_ts")])
+    candidates = events.withColumn("event_type", norm_lower("event_type")).filter(where)
+    return candidates.join(winners, ["event_id", "ingest_ts", "event_ts"], "left_semi")
 
 
 def current_shoppers(shoppers: DataFrame) -> DataFrame:
