@@ -144,9 +144,12 @@ def order_facts(spark: SparkSession, base: str, out: str | None = None) -> DataF
     """Wide fact table, one row per counted line of an unambiguous order, partitioned by month."""
     t = ShopTables(spark, base)
     out = _out(spark, out, "order_facts")
-    orders = unambiguous_orders(t.shop_orders).select(
-        "order_id", "order_ts", "shopper_id", "status", "channel", "market_id")
-    lines = counted_lines(t.shop_orders, t.order_lines).join(orders, "order_id")
+    # Lines of orders outside the unambiguous set are dropped anyway, so the
+    # unambiguous orders (one row per order_id) serve as the order side of
+    # the counted-line join directly: one pass over the orders.
+    orders = unambiguous_orders(t.shop_orders)
+    lines = counted_lines(orders, t.order_lines,
+                          ["order_ts", "shopper_id", "status", "channel", "market_id"])
     regions = small_dimension(t.markets.select("market_id", "region_name"))
     products = t.products.select("product_id", "brand", "category")
     facts = (lines.join(regions, "market_id", "left").join(products, "product_id", "left")
