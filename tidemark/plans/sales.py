@@ -172,8 +172,13 @@ def brand_monthly_share(spark: SparkSession, base: str) -> DataFrame:
                           safe_ratio(F.col("revenue"), total).alias("share"))
 
 
-def _per_shopper(t: ShopTables) -> DataFrame:
-    orders = _per_order(t, ["shopper_id"])
+def _per_shopper(t: ShopTables, order_cols=("shopper_id",)) -> DataFrame:
+    """Orders with a counted line and counted revenue per (non-guest) shopper.
+
+    ``order_cols`` can name the same order columns another branch of the
+    query reads, so both branches share one orders shuffle.
+    """
+    orders = _per_order(t, list(order_cols))
     return (orders.filter(F.col("shopper_id").isNotNull())
                   .groupBy("shopper_id")
                   .agg(F.count(F.lit(1)).alias("n_orders"), sum_revenue()))
@@ -194,7 +199,8 @@ def shopper_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
     activity = orders.groupBy("shopper_id").agg(
         F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts"),
         F.count(F.lit(1)).alias("n_orders"))
-    spend = _per_shopper(t).select("shopper_id", F.col("n_orders").alias("_sold"), "revenue")
+    spend = _per_shopper(t, ("shopper_id", "order_ts")).select(
+        "shopper_id", F.col("n_orders").alias("_sold"), "revenue")
     ids = t.shoppers.select("shopper_id").distinct()
     x = ids.join(activity, "shopper_id", "left").join(spend, "shopper_id", "left")
     return x.select(
