@@ -13,3 +13,12 @@ def test_lists_all_jobs():
 def test_run_writes_result(spark, sf001, scratch_dir):
     assert cli.main(["run", "lapsed_shoppers", "--base", sf001, "--out", f"{scratch_dir}/r"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/r").count() > 0
+
+
+def test_stream_command_runs_and_resumes(spark, sf001, scratch_dir):
+    args = ["stream", "sessions", "--source", sf001, "--glob", "web_events.parquet",
+            "--out", f"{scratch_dir}/s", "--checkpoint", f"{scratch_dir}/ck"]
+    assert cli.main(args) == 0
+    first = spark.read.parquet(f"{scratch_dir}/s/sessions").count()
+    assert cli.main(args) == 0  # nothing new: the checkpoint makes the rerun a no-op
+    assert spark.read.parquet(f"{scratch_dir}/s/sessions").count() == first > 0

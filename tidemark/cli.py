@@ -65,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--source", required=True, help="landing folder of the input files")
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--glob", default=None,
+                        help="file-name pattern, when the folder holds other tables too")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -79,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         result = batch_jobs()[args.job](spark, args.base)
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        stream_jobs()[args.job](spark, args.source, args.out, args.checkpoint)
+        stream_jobs()[args.job](spark, args.source, args.out, args.checkpoint, glob=args.glob)
     return 0
 
 
