@@ -17,7 +17,7 @@ from tidemark.functions.columns import (json_object, nfc, raw_search_term, safe_
 from tidemark.operators.quantiles import nearest_rank
 from tidemark.operators.ranking import top_k
 from tidemark.operators.sessions import session_rollup
-from tidemark.plans.common import clean_events
+from tidemark.plans.common import clean_events, small_dimension
 from tidemark.sources.tables import ShopTables
 
 FUNNEL_STEPS = ("page_view", "add_to_cart", "purchase")
@@ -296,8 +296,9 @@ def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
     per group; from about a thousand values up the sketch's standard error
     (under 1%) keeps a 5% bound many deviations away.
     """
-    sizes = df.groupBy(group).agg(F.count(value).alias("_rows"), *extra)
-    large = sizes.filter(F.col("_rows") >= exact_below).select(group)
+    sizes = df.groupBy(group).agg(F.count(value).alias("_rows"), *extra).checkpoint()
+    # At most rows / exact_below groups are large; broadcast them when few.
+    large = small_dimension(sizes.filter(F.col("_rows") >= exact_below).select(group))
     sketched = (df.join(large, group, "left_semi").groupBy(group)
                   .agg(F.approx_count_distinct(value, rsd).alias("_hll")))
     few = sketched.filter(F.col("_hll") < exact_below).select(group)
