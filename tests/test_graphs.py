@@ -23,6 +23,17 @@ def test_components_on_hand_built_graph(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
 
 
+def test_long_chain_and_hub_components(spark):
+    from pyspark.sql import functions as F
+    from tidemark.operators.graph import connected_components
+
+    chain = spark.range(1200).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    hub = spark.range(2001, 3001).select(F.lit(2000).cast("long").alias("src"), F.col("id").alias("dst"))
+    odd = spark.createDataFrame([(5000, 5000), (None, 3), (4, None)], "src bigint, dst bigint")
+    got = connected_components(chain.union(hub).union(odd)).groupBy("component").count().collect()
+    assert {r["component"]: r["count"] for r in got} == {0: 1201, 2000: 1001}
+
+
 def _power_iteration(edges, d=0.85, tol=1e-12):
     out = defaultdict(float)
     for a, b, w in edges:

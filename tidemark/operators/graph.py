@@ -15,33 +15,54 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpoint_root
 
 
-def bipartite_components(pairs: DataFrame, left: str, right: str,
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected graph, labelled by their smallest vertex.
+
+    Returns (vertex, component) for every vertex that has an edge to another
+    vertex; null ends and loops are ignored.  Each pass re-attaches neighbours
+    to the smallest vertex that either end knows (large star), then to the
+    smallest parent of each vertex (small star), so that distances shrink by a
+    constant factor per pass and long chains need few passes.  It ends when a
+    pass changes nothing.  A hub costs no more than its edges: minima are
+    combined before the shuffle and the joins may be split by key.
+    """
+    checkpoint_root(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    state = (edges.filter(a != b)
+                  .select(F.greatest(a, b).alias("vertex"), F.least(a, b).alias("parent"))
+                  .distinct().checkpoint())
+    seen = None
+    while True:
+        mark = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("vertex", "parent"))).first()
+        if mark == seen:
+            return state.select("vertex", F.col("parent").alias("component")).union(
+                state.select("parent", "parent").distinct())
+        seen = mark
+        ends = state.union(state.select("parent", "vertex"))
+        lowest = ends.groupBy(F.col("vertex").alias("parent")).agg(F.min("parent").alias("_low"))
+        large = (state.join(lowest, "parent")
+                      .select("vertex", F.least("parent", "_low").alias("parent")).distinct())
+        lowest = large.groupBy("vertex").agg(F.min("parent").alias("_low"))
+        state = (large.join(lowest, "vertex").filter(F.col("parent") != F.col("_low"))
+                      .select(F.col("parent").alias("vertex"), F.col("_low").alias("parent"))
+                      .union(lowest).distinct().checkpoint())
+
+
+def bipartite_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph, labelled by the smallest ``left`` id.
 
     ``pairs`` holds (left, right) edges.  Returns one row per ``left`` vertex:
-    ``left`` and ``component``.  Minimum labels are propagated through the
-    ``right`` vertices until no label changes (the fixed point).
+    ``left`` and ``component``.  The ``left`` vertices that share a ``right``
+    vertex are tied to the smallest of them, which keeps the components.
     """
     checkpoint_root(pairs.sparkSession)
     edges = pairs.select(left, right).filter(
         F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
-    labels = edges.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
-    for _ in range(max_iterations):
-        via = (edges.join(labels, left)
-                    .groupBy(right).agg(F.min("component").alias("_c")))
-        proposed = (edges.join(via, right)
-                         .groupBy(left).agg(F.min("_c").alias("_c")))
-        updated = (labels.join(proposed, left, "left")
-                         .select(left, F.least("component", F.coalesce("_c", "component"))
-                                 .alias("component"),
-                                 (F.col("_c") < F.col("component")).alias("_changed"))
-                         .checkpoint())
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
+    smallest = edges.groupBy(right).agg(F.min(left).alias("_first"))
+    labels = connected_components(edges.join(smallest, right), left, "_first")
+    return (edges.select(left).distinct()
+                 .join(labels.withColumnRenamed("vertex", left), left, "left")
+                 .select(left, F.coalesce("component", left).alias("component")))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
