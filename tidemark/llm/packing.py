@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,7 @@ class WordEncoder:
     whole text.  The cache starts afresh after ``cached_words`` words.
     """
 
-    def __init__(self, tokenizer_file: str, cached_words: int = 1 << 20):
+    def __init__(self, tokenizer_file: str, cached_words: int = 3 << 19):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -49,20 +51,22 @@ class WordEncoder:
 
     def _clear(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.starts = np.zeros(1, np.int64)
-        self.flat = np.zeros(0, np.int32)
+        self.ends = np.zeros(1 << 16, np.int64)  # of word i's ids at i + 1
+        self.flat = np.zeros(1 << 18, np.int32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        if not new:
-            return
+    def _learn(self, new: list[bytes]) -> None:
         coded = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True,
                                       add_special_tokens=False)
-        lengths = np.bincount(np.array([w for w in coded.word_ids], np.int64), minlength=len(new))
-        base = len(self.known)
-        self.known.update(zip(new, range(base, base + len(new))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.flat = np.concatenate([self.flat, np.array(coded.ids, np.int32)])
+        lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new))
+        first = len(self.known)
+        start, last = int(self.ends[first]), first + len(new)
+        while last >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        while start + len(coded.ids) > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
+        self.known.update(zip(new, range(first, last)))
+        self.ends[first + 1:last + 1] = start + np.cumsum(lengths)
+        self.flat[start:start + len(coded.ids)] = coded.ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One int32 array of ids per text."""
@@ -70,18 +74,27 @@ class WordEncoder:
             self._clear()
         # Special tokens are case-sensitive, so a text that may hold one keeps its case.
         words = [(b if b"<|" in b else b.lower()).split() for b in (t.encode() for t in texts)]
-        flat_words = [w for ws in words for w in ws]
-        self._learn(flat_words)
-        known = self.known
-        at = np.fromiter((known[w] for w in flat_words), np.int64, len(flat_words))
-        lengths = self.starts[at + 1] - self.starts[at]
+        flat_words = list(chain.from_iterable(words))
+        at = np.fromiter(map(self.known.get, flat_words, repeat(-1)), np.int64, len(flat_words))
+        unknown = np.nonzero(at < 0)[0]
+        if len(unknown):
+            missing = [flat_words[i] for i in unknown]
+            self._learn(list(dict.fromkeys(missing)))
+            at[unknown] = np.fromiter(map(self.known.get, missing), np.int64, len(missing))
+        lengths = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(lengths)
         ids = self.flat[np.arange(ends[-1] if len(ends) else 0)
-                        + np.repeat(self.starts[at] - (ends - lengths), lengths)]
+                        + np.repeat(self.ends[at] - (ends - lengths), lengths)]
         per_text = np.cumsum([len(ws) for ws in words])
         return np.split(ids, np.concatenate([[0], ends])[per_text[:-1]])
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per Python worker: the words that a task learned help the next one."""
+    return WordEncoder(tokenizer_file)
+
+
 class Packer:
     """Places examples into sequences; the open sequence carries over between calls."""
 
@@ -162,7 +175,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str | None = None, limits: Limit
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        encoder, packer = WordEncoder(file), Packer(limits)
+        encoder, packer = worker_encoder(file), Packer(limits)
         keys: list[pa.Array] = []
         coded: list[np.ndarray] = []
         loss: list[int] = []
