@@ -109,9 +109,13 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     counted = counted if len(counted) else np.zeros(DIMS + 1)
     idf = (np.log((1 + counted[-1]) / (1 + counted[:-1])) + 1).astype(np.float32)
 
+    # Only about four times the sample is ranked, however common a language is.
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("_n")) < F.lit(4 * sample_rows * (1 << 30))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "lang").withColumn("_r", F.row_number().over(order)).filter(
-        F.col("_r") <= sample_rows).select("id", "lang")
+    picked = (rows.select("id", "lang").join(sizes, "lang").filter(chance)
+                  .withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= sample_rows)
+                  .select("id", "lang"))
     sample = rows.join(picked.distinct(), ["id", "lang"])
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
