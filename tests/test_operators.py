@@ -171,3 +171,15 @@ def test_clean_events_filter_applies_to_the_winning_copy(spark):
     got = sorted((r["event_id"], r["page_url"]) for r in clean_events(df, pv).collect())
     want = sorted((r["event_id"], r["page_url"]) for r in clean_events(df).filter(pv).collect())
     assert got == want == [(2, "u2"), (3, "u3b")]
+
+
+def test_json_objects_are_checked_to_the_end(spark):
+    from tidemark.functions.columns import json_object
+    from tidemark.session import use_utc
+
+    use_utc(spark)
+    good = ['{}', '{"a":1}', ' \t\n{"a":1} ', '{"a":1,"a":2}', '{"a":[1,{"b":null}]}']
+    bad = ['', '{"a":1', '{"a":1} trailing', '{"a":1}}', '{"a":1},7', '{"a":1},{"b":2}', '[1]', '7', 'null', None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = [r[0] for r in df.select(json_object("t").isNotNull()).collect()]
+    assert got == [True] * len(good) + [False] * len(bad)

@@ -84,3 +84,33 @@ def test_erasure_leaves_no_erased_id(spark, sf001, scratch_dir):
         left = spark.read.parquet(f"{out}/{table}")
         assert left.join(cur_ids.withColumnRenamed("shopper_id", col), col, "left_semi").count() == 0
     assert spark.read.parquet(f"{out}/_audit").count() == 3
+
+
+def test_interrupted_commit_keeps_the_shopper_table(spark, sf0001, scratch_dir):
+    from pathlib import Path
+
+    from tidemark.sources.tables import ShopTables
+
+    shoppers = ShopTables(spark, sf0001).shoppers
+    target = f"{scratch_dir}/current"
+    ingest.upsert_shoppers(spark, target, shoppers)
+    before = ingest.read_current_table(spark, target).count()
+    Path(f"{target}/_state/v2").mkdir()  # a commit that died before its record was written
+    assert ingest.read_current_table(spark, target).count() == before
+    assert ingest.upsert_shoppers(spark, target, shoppers.limit(1)).count() == before > 1
+
+
+def test_backfill_marks_do_not_depend_on_the_time_zone(spark, sf0001, scratch_dir, monkeypatch):
+    import datetime as dt
+    import time
+
+    for zone in ("Asia/Tokyo", "America/Los_Angeles"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        out = f"{scratch_dir}/{zone.replace('/', '_')}"
+        ingest.events_by_day_backfill(spark, sf0001, out, until=dt.datetime(2025, 3, 15, 12))
+        got = ingest.events_by_day_backfill(spark, sf0001, out)
+        want = ingest.events_by_day_backfill(spark, sf0001, f"{out}_once")
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    monkeypatch.undo()
+    time.tzset()

@@ -100,13 +100,19 @@ def query_param(url: str | Column, name: str) -> Column:
 def json_object(text: str | Column) -> Column:
     """Parse JSON text as a variant when it is a syntactically valid object.
 
-    Null for malformed text and for valid JSON that is not an object (text
-    that parses and starts with '{' is an object).  Select the result as a
-    column once and derive fields from that column, so each text is parsed
-    a single time.
+    Null for malformed text and for valid JSON that is not an object.  The
+    parser ignores what follows a value, so the text is parsed as the first
+    element of an array with one known element after it: trailing text then
+    breaks the array or adds elements.  Of repeated keys the last counts.
+    Select the result as a column once and derive fields from that column, so
+    each text is parsed a single time.
     """
     t = col(text)
-    return F.when(F.ltrim(t).startswith("{"), F.try_parse_json(t))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",7]")))
+    alone = (F.try_variant_get(wrapped, "$[1]", "int") == 7) & F.try_variant_get(
+        wrapped, "$[2]", "variant").isNull()
+    return F.when(F.ltrim(t, F.lit(" \t\r\n")).startswith("{") & alone,
+                  F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def variant_field(v: Column, path: str, dtype: str) -> Column:

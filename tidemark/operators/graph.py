@@ -9,6 +9,8 @@ a maximum) reach the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,8 +68,7 @@ def bipartite_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-9, max_iterations: int = 1000,
-             check_every: int = 4) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-9, check_every: int = 4) -> DataFrame:
     """Weighted PageRank over the vertices that appear in ``edges``.
 
     Out-going weights are normalised per source; the rank held by vertices
@@ -89,7 +90,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return vertices.select("vertex", F.lit(0.0).alias("score"))
     ranks = vertices.select("vertex", "_has_out", F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         contrib = (e.join(ranks.select(F.col("vertex").alias(src), "score"), src)
                     .groupBy(F.col(dst).alias("vertex"))
                     .agg(F.sum(F.col("score") * F.col("_w")).alias("_in")))
@@ -103,11 +104,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                                 F.coalesce("_in", F.lit(0.0)) + F.col("_d") / n))).alias("_delta"))
                     .checkpoint())
         ranks = new.drop("_delta")
-        if step % check_every == 0 or step == max_iterations:
+        if step % check_every == 0:
             delta = new.agg(F.max("_delta")).collect()[0][0]
             if delta is not None and delta <= tol:
                 return ranks.select("vertex", "score")
-    raise RuntimeError(f"pagerank did not converge in {max_iterations} iterations")
 
 
 def with_previous(df: DataFrame, key: str, ts: str, tiebreak: str, payload: list[str],

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import (json_object, nfc, raw_search_term, safe_ratio,
+from tidemark.functions.columns import (json_object, nfc, norm_lower, raw_search_term, safe_ratio,
                                         seconds_between, url_path, utc_date, variant_field)
 from tidemark.operators.quantiles import nearest_rank
 from tidemark.operators.ranking import top_k
 from tidemark.operators.sessions import session_rollup
-from tidemark.plans.common import clean_events, small_dimension
+from tidemark.plans.common import clean_events, orders_by_id
 from tidemark.sources.tables import ShopTables
 
 FUNNEL_STEPS = ("page_view", "add_to_cart", "purchase")
@@ -263,6 +263,33 @@ def revenue_by_referrer(spark: SparkSession, base: str) -> DataFrame:
         F.sum("value").alias("revenue"))
 
 
+def view_to_order_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Per order day: the share of orders that followed a product view within 24 hours.
+
+    A view counts from exactly 24 hours before the order up to, but not at, its
+    time.  Such a view lies on the order's day or the day before, and there
+    the day's first or last view decides; so views shrink to one row per
+    shopper and day before the join, however busy an account is.
+    """
+    t = ShopTables(spark, base)
+    viewed = (norm_lower("event_type") == "page_view") & F.col("product_id").isNotNull()
+    views = (t.web_events.filter(viewed & F.col("user_id").isNotNull())
+                         .groupBy(F.col("user_id").alias("shopper_id"), utc_date("event_ts").alias("_on"))
+                         .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last")))
+    orders = orders_by_id(t.shop_orders, ["shopper_id", "order_ts"]).withColumn("day", utc_date("order_ts"))
+    nearby = (orders.filter(F.col("shopper_id").isNotNull())
+                    .withColumn("_on", F.explode(F.array("day", F.date_sub("day", 1))))
+                    .join(views, ["shopper_id", "_on"])
+                    .filter((F.col("_first") < F.col("order_ts"))
+                            & (F.col("_last") >= F.col("order_ts") - F.expr("interval 24 hours"))))
+    attributed = nearby.select("order_id", "day").distinct().groupBy("day").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (orders.groupBy("day").agg(F.count(F.lit(1)).alias("n_orders")).join(attributed, "day", "left")
+                  .withColumn("n_attributed", F.coalesce("_n", F.lit(0)).cast("bigint"))
+                  .select("day", "n_orders", "n_attributed",
+                          safe_ratio(F.col("n_attributed"), F.col("n_orders")).alias("share")))
+
+
 def sliding_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Distinct known users and events in one-hour windows starting every quarter hour.
 
@@ -279,51 +306,32 @@ def sliding_active_users(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"), F.sum("_n").cast("bigint").alias("n_events"))
 
 
-def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
-                    exact_below: int = 1_000, name: str = "n_est",
+def approx_distinct(df: DataFrame, group: str, value: str, name: str = "n_est",
                     extra: tuple = ()) -> DataFrame:
     """Per group: a distinct-count estimate of ``value`` plus ``extra`` aggregates.
 
-    A HyperLogLog++ sketch costs a fixed buffer per group (about 13 KB at 1%
-    error), which only pays off for large groups; a long tail of small
-    groups is cheaper to count exactly, and there a single register
-    collision would already be a visible error.  So groups are routed by
-    their exact count of non-null values (an upper bound on their distinct
-    values): groups with fewer than ``exact_below`` are counted exactly,
-    larger ones by the sketch, and a sketch result under ``exact_below`` is
-    recounted exactly.  All three passes read the same two columns, so the
-    input is computed once and its shuffle reused.  Every exact pass is bounded by ``exact_below`` distinct values
-    per group; from about a thousand values up the sketch's standard error
-    (under 1%) keeps a 5% bound many deviations away.
+    One sketch per group, combined before the shuffle.  It holds few values
+    exactly and grows with them; at 2^14 buckets its standard error stays
+    under 1% for groups of any size.
     """
-    sizes = df.groupBy(group).agg(F.count(value).alias("_rows"), *extra).checkpoint()
-    # At most rows / exact_below groups are large; broadcast them when few.
-    large = small_dimension(sizes.filter(F.col("_rows") >= exact_below).select(group))
-    sketched = (df.join(large, group, "left_semi").groupBy(group)
-                  .agg(F.approx_count_distinct(value, rsd).alias("_hll")))
-    few = sketched.filter(F.col("_hll") < exact_below).select(group)
-    exact_groups = sizes.filter(F.col("_rows") < exact_below).select(group).unionByName(few)
-    exact = (df.join(exact_groups, group, "left_semi").groupBy(group)
-               .agg(F.count_distinct(value).alias("_exact")))
-    return (sizes.join(sketched, group, "left").join(exact, group, "left")
-                 .withColumn(name, F.coalesce("_exact", "_hll").cast("double"))
-                 .drop("_rows", "_hll", "_exact"))
-
-
-def approx_daily_users(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(14)))
+    return df.groupBy(group).agg(sketch.cast("double").alias(name), *extra)
+
+
+def approx_daily_users(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day: exact known-user events and an estimate of distinct users."""
     ev = (_events(spark, base).filter(F.col("user_id").isNotNull())
           .select(utc_date("event_ts").alias("day"), "user_id"))
-    out = approx_distinct(ev, "day", "user_id", rsd, name="n_users_est",
+    out = approx_distinct(ev, "day", "user_id", name="n_users_est",
                           extra=(F.count(F.lit(1)).alias("n_events"),))
     return out.select("day", "n_users_est", "n_events")
 
 
-def approx_page_reach(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def approx_page_reach(spark: SparkSession, base: str) -> DataFrame:
     """Per page path: exact views and an estimate of distinct devices."""
     ev = (_events(spark, base, F.col("event_type") == "page_view")
           .select(url_path("page_url").alias("path"), "device_id"))
-    out = approx_distinct(ev, "path", "device_id", rsd, name="n_devices_est",
+    out = approx_distinct(ev, "path", "device_id", name="n_devices_est",
                           extra=(F.count(F.lit(1)).alias("n_views"),))
     return out.select("path", "n_views", "n_devices_est")
 

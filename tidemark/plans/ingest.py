@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,20 +244,25 @@ def _versions(shoppers: DataFrame, normalise_email: bool) -> DataFrame:
     return v.withColumn("email", norm_lower("email")) if normalise_email else v
 
 
+STATE = T.StructType([T.StructField("version", T.LongType()),
+                      T.StructField("last_applied_date", T.StringType())])
+
+
 def _read_state(spark: SparkSession, target: str) -> dict | None:
+    """The newest complete commit record of a table; None only if nothing was ever committed."""
     try:
-        rows = spark.read.json(f"{target}/_state").collect()
-    except Exception:
+        rows = spark.read.schema(STATE).json(f"{target}/_state/*").collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return None
-    return rows[0].asDict() if rows else None
+    return max((r.asDict() for r in rows), key=lambda r: r["version"], default=None)
 
 
 def _write_state(spark: SparkSession, target: str, version: int, last_date: dt.date | None) -> None:
-    schema = T.StructType([T.StructField("version", T.LongType()),
-                           T.StructField("last_applied_date", T.StringType())])
-    state = spark.createDataFrame(
-        [(version, last_date.isoformat() if last_date else None)], schema)
-    state.coalesce(1).write.mode("overwrite").json(f"{target}/_state")
+    """Commit a version with a record of its own, so a failed write leaves the earlier ones."""
+    state = spark.createDataFrame([(version, last_date.isoformat() if last_date else None)], STATE)
+    state.coalesce(1).write.mode("overwrite").json(f"{target}/_state/v{version}")
 
 
 def read_current_table(spark: SparkSession, target: str) -> DataFrame | None:
@@ -274,7 +280,7 @@ def upsert_shoppers(spark: SparkSession, target: str, extract: DataFrame,
     A version replaces the stored row only if its updated_ts is greater, so
     applying extracts in any order or twice gives the same table.  The merged
     snapshot is checkpointed, written as a new version folder, and only then
-    made current by rewriting the small state record.
+    made current by adding a small commit record.
     """
     state = _read_state(spark, target)
     incoming = _versions(extract, normalise_email)
@@ -403,12 +409,15 @@ def events_by_day_backfill(spark: SparkSession, base: str, out: str | None = Non
     raw = t.web_events
     if until is not None:
         raw = raw.filter(F.col("ingest_ts") <= F.lit(until.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp"))
-    state = None
+    # Marks are microseconds since 1970, which no time zone shifts.  The highest one is current.
     try:
-        state = spark.read.json(f"{out}/_state").collect()[0]["last_ingest_ts"]
-    except Exception:
+        marks = spark.read.schema("last_ingest_us bigint").json(f"{out}/_state")
+        state = marks.agg(F.max("last_ingest_us")).first()[0]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         state = None
-    arrived = raw if state is None else raw.filter(F.col("ingest_ts") > F.lit(state).cast("timestamp"))
+    arrived = raw if state is None else raw.filter(F.col("ingest_ts") > F.timestamp_micros(F.lit(state)))
     if state is None:
         # First run: every day is new, so all events are written.
         events = clean_events(raw).withColumn("event_date", utc_date("event_ts"))
@@ -421,13 +430,13 @@ def events_by_day_backfill(spark: SparkSession, base: str, out: str | None = Non
         events = (clean_events(raw.join(ids, "event_id", "left_semi"))
                   .withColumn("event_date", utc_date("event_ts"))
                   .join(touched, "event_date", "left_semi"))
-    new_mark = arrived.agg(F.max("ingest_ts").alias("m")).collect()[0]["m"]
+    new_mark = arrived.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
     if new_mark is not None:
         (events.select(*EVENT_COLUMNS, "event_date").write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic")
                .partitionBy("event_date").parquet(f"{out}/events"))
-        spark.createDataFrame([(new_mark.strftime("%Y-%m-%d %H:%M:%S.%f"),)], "last_ingest_ts string") \
-             .coalesce(1).write.mode("overwrite").json(f"{out}/_state")
+        spark.createDataFrame([(new_mark,)], "last_ingest_us bigint").coalesce(1).write.mode("append").json(
+            f"{out}/_state")
     written = read_output(spark, f"{out}/events", SCHEMAS["web_events"]).withColumn(
         "event_date", utc_date("event_ts"))
     late = utc_date("ingest_ts") > F.col("event_date")

@@ -126,8 +126,11 @@ def lapsed_shoppers(spark: SparkSession, base: str, year: int = 2024) -> DataFra
     """Shoppers with an order in ``year - 1`` and none in ``year``."""
     t = ShopTables(spark, base)
     y = F.year("order_ts")
+    # Fixed bounds reach the Parquet scan, which a filter on year() would not.
+    since, until = (F.lit(f"{n}-01-01").cast("timestamp") for n in (year - 1, year + 1))
     x = (t.shop_orders.select("shopper_id", "order_ts")
-                      .filter(F.col("shopper_id").isNotNull() & y.between(year - 1, year))
+                      .filter(F.col("shopper_id").isNotNull()
+                              & (F.col("order_ts") >= since) & (F.col("order_ts") < until))
                       .groupBy("shopper_id")
                       .agg(F.max(y).alias("_last_year")))
     return x.filter(F.col("_last_year") == year - 1).select("shopper_id")

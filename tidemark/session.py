@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 def use_utc(spark: SparkSession) -> None:
     """All calendar arithmetic (dates, weeks, months, hours) is defined in UTC.
 
-    Sets the session time zone; other settings, such as adaptive execution
+    Sets the session time zone, and lets JSON objects repeat a key, which is
+    valid JSON; other settings, such as adaptive execution
     (on by default and relied on for skew splitting and runtime broadcast),
     are left as the session has them.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
