@@ -330,10 +330,26 @@ def upsert_shopper_updates(spark: SparkSession, base: str, out: str | None = Non
                            normalise_email=False).select(*SHOPPER_COLUMNS)
 
 
-def shopper_history_scd2(spark: SparkSession, base: str) -> DataFrame:
-    """Validity history of every shopper version (type-2 slowly changing dimension)."""
+def shopper_history_scd2(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validity history of every shopper version (type-2 slowly changing dimension), kept in a table."""
     t = ShopTables(spark, base)
-    return build_history(t.shoppers)
+    return store_history(spark, _out(spark, out, "shopper_history_scd2"), t.shoppers)
+
+
+def store_history(spark: SparkSession, target: str, versions: DataFrame) -> DataFrame:
+    """Add shopper versions to the history table at ``target`` and return it.
+
+    Versions may come in any order and repeatedly.  The new history is a
+    folder of its own and becomes current with its commit record.
+    """
+    state = _read_state(spark, target)
+    number = state["version"] + 1 if state else 1
+    history = build_history(versions)
+    if state:
+        history = extend_history(spark.read.parquet(f"{target}/v{state['version']}"), versions)
+    _save(history, f"{target}/v{number}")
+    _write_state(spark, target, number, None)
+    return spark.read.parquet(f"{target}/v{number}")
 
 
 def build_history(versions: DataFrame) -> DataFrame:
@@ -347,18 +363,17 @@ def build_history(versions: DataFrame) -> DataFrame:
 
 
 def extend_history(history: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Add new versions to a history, closing current rows instead of rewriting the past.
+    """Add new versions to a history; the result equals one built from all versions at once.
 
-    Closed rows are kept as they are; only each shopper's current row and the
-    new versions are re-derived.
+    Only shoppers with a version not yet known get new intervals, as a late
+    version may fall between older ones.  All others keep their rows.
     """
-    closed = history.filter(~F.col("is_current"))
-    open_rows = history.filter(F.col("is_current")).select(
-        "shopper_id", "email", "display_name", "market_id", "segment", "signup_ts",
-        F.col("valid_from").alias("updated_ts"))
     known = history.select("shopper_id", F.col("valid_from").alias("updated_ts"))
     fresh = new_versions.select(*SHOPPER_COLUMNS).join(known, ["shopper_id", "updated_ts"], "left_anti")
-    return closed.unionByName(build_history(open_rows.unionByName(fresh)))
+    changed = fresh.select("shopper_id").distinct()
+    earlier = history.join(changed, "shopper_id", "left_semi").withColumnRenamed("valid_from", "updated_ts")
+    return history.join(changed, "shopper_id", "left_anti").unionByName(
+        build_history(earlier.select(*SHOPPER_COLUMNS).unionByName(fresh)))
 
 
 def erase_shoppers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
