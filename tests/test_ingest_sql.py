@@ -14,6 +14,7 @@ JOBS = {
     "ingest_products": ingest.ingest_products,
     "load_markets": ingest.load_markets,
     "shopper_history_scd2": ingest.shopper_history_scd2,
+    "orders_with_shopper_as_of": ingest.orders_with_shopper_as_of,
     "quarantine_bad_events": ingest.quarantine_bad_events,
     "events_by_day_backfill": ingest.events_by_day_backfill,
     "order_facts": ingest.order_facts,

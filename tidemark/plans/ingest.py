@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import (EVENT_TYPES, ORDER_STATUSES, json_object, month_start,
                                         norm_lower, utc_date)
 from tidemark.operators.dedupe import latest_per_key
-from tidemark.plans.common import (clean_events, counted_lines, current_shoppers,
+from tidemark.plans.common import (clean_events, counted_lines, current_shoppers, orders_by_id,
                                    small_dimension, unambiguous_orders)
 from tidemark.session import run_folder
 from tidemark.sources.tables import SCHEMAS, ShopTables, read_output
@@ -376,6 +376,27 @@ def extend_history(history: DataFrame, new_versions: DataFrame) -> DataFrame:
         build_history(earlier.select(*SHOPPER_COLUMNS).unionByName(fresh)))
 
 
+def orders_with_shopper_as_of(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write each order with its shopper's segment and market as they stood when it was placed.
+
+    A shopper's validity intervals never overlap, so an order meets at most one
+    version; guests, unknown shoppers and orders before a first version meet
+    none and keep nulls.
+    """
+    t = ShopTables(spark, base)
+    target = f"{_out(spark, out, 'orders_with_shopper_as_of')}/orders"
+    versions = build_history(t.shoppers).select(
+        "shopper_id", "segment", F.col("market_id").alias("home_market_id"),
+        F.col("valid_from").alias("version_ts"), "valid_to")
+    orders = orders_by_id(t.shop_orders, ["shopper_id", "order_ts"]).alias("o")
+    valid = (F.col("order_ts") >= F.col("version_ts")) & (
+        F.col("valid_to").isNull() | (F.col("order_ts") < F.col("valid_to")))
+    placed = orders.join(versions.alias("v"), (F.col("o.shopper_id") == F.col("v.shopper_id")) & valid, "left")
+    columns = ["order_id", "o.shopper_id", "order_ts", "segment", "home_market_id", "version_ts"]
+    _save(placed.select(*columns), target)
+    return spark.read.parquet(target)
+
+
 def erase_shoppers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Erase shoppers whose current e-mail ends in '.invalid' from every shop table.
 
