@@ -28,13 +28,13 @@ def col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Trim surrounding spaces."""
-    return F.trim(col(c))
+    """Without surrounding ASCII white space."""
+    return F.btrim(col(c), F.lit(" \t\n\r\f\x0b"))
 
 
 def norm_lower(c: str | Column) -> Column:
     """Trimmed, lower-cased text; null stays null."""
-    return F.lower(F.trim(col(c)))
+    return F.lower(strip_ws(c))
 
 
 def line_revenue(quantity="quantity", unit_price="unit_price", discount="discount") -> Column:
