@@ -7,7 +7,7 @@ import decimal
 import math
 from pathlib import Path
 
-TABLES = ("markets", "products", "shoppers", "shop_orders", "order_lines", "web_events")
+TABLES = ("markets", "products", "shoppers", "shop_orders", "order_lines", "web_events", "fx_rates", "inventory_snapshots")
 
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:

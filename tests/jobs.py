@@ -1,6 +1,6 @@
 """Lookup of job functions by name for the tests."""
 
-from tidemark.plans import clickstream, graphs, ingest, models, sales
+from tidemark.plans import clickstream, graphs, ingest, models, sales, stock
 from tidemark.streaming import jobs as streams
 
 RENAMED = {"current_shoppers": ingest.current_shoppers_table}
@@ -9,7 +9,7 @@ RENAMED = {"current_shoppers": ingest.current_shoppers_table}
 def job(name):
     if name in RENAMED:
         return RENAMED[name]
-    for module in (sales, clickstream, ingest, graphs, models, streams):
+    for module in (sales, clickstream, stock, ingest, graphs, models, streams):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn

@@ -114,3 +114,22 @@ def test_backfill_marks_do_not_depend_on_the_time_zone(spark, sf0001, scratch_di
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     monkeypatch.undo()
     time.tzset()
+
+
+def test_shared_events_carry_keyed_tokens_only(spark, sf0001, scratch_dir):
+    import hashlib
+    import hmac
+
+    # Made-up keys, one longer than a hash block.
+    for n, key in enumerate((b"made-up key", b"k" * 100)):
+        got = ingest.shareable_events(spark, sf0001, key, f"{scratch_dir}/{n}")
+        raw = spark.read.parquet(f"{sf0001}/web_events.parquet").select("event_id", "user_id", "device_id").distinct()
+        rows = got.join(raw, "event_id").collect()
+        assert got.count() == raw.select("event_id").distinct().count() > 0
+        for r in rows:
+            device = hmac.new(key, f"device:{r['device_id']}".encode(), hashlib.sha256).hexdigest()
+            user = r["user_id"] is not None and hmac.new(key, f"user:{r['user_id']}".encode(), hashlib.sha256).hexdigest()
+            assert r["device_token"] == device and r["user_token"] == (user or None)
+            assert "?" not in r["path"] and "#" not in r["path"]
+    assert set(got.columns) == {"event_id", "user_token", "device_token", "event_type", "event_ts", "path",
+                                "product_id", "value"}

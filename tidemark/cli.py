@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch job by name: public functions taking (spark, base) in the job modules."""
-    from tidemark.plans import clickstream, graphs, ingest, models, sales
+    from tidemark.plans import clickstream, graphs, ingest, models, sales, stock
     from tidemark.streaming import jobs as streams
 
     found: dict[str, Callable[..., DataFrame]] = {}
-    for module in (sales, clickstream, ingest, graphs, models, streams):
+    for module in (sales, clickstream, stock, ingest, graphs, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

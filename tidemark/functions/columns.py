@@ -140,7 +140,7 @@ def raw_search_term(url: str | Column) -> Column:
 
     Empty or missing terms give null.
     """
-    term = F.lower(F.trim(F.try_url_decode(query_param(url, "q"))))
+    term = norm_lower(F.try_url_decode(query_param(url, "q")))
     return F.when(term != "", term)
 
 

@@ -78,9 +78,9 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     (vertex, score) with scores summing to 1.
     """
     checkpoint_root(edges.sparkSession)
-    e = (edges.groupBy(src, dst).agg(F.sum(weight).alias("_w"))
-              .withColumn("_w", F.col("_w") / F.sum("_w").over(Window.partitionBy(src)))
-              .checkpoint())
+    totals = edges.groupBy(src).agg(F.sum(weight).alias("_total"))
+    e = (edges.groupBy(src, dst).agg(F.sum(weight).alias("_w")).join(totals, src)
+              .select(src, dst, (F.col("_w") / F.col("_total")).alias("_w")).checkpoint())
     vertices = (e.select(F.col(src).alias("vertex"))
                  .union(e.select(F.col(dst).alias("vertex"))).distinct())
     out_degree = e.select(F.col(src).alias("vertex")).distinct().withColumn("_has_out", F.lit(True))

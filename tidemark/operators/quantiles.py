@@ -1,15 +1,16 @@
 """Exact nearest-rank percentiles per group without collecting a group in one task.
 
 ``percentile_disc`` or ``row_number() over (partition by group order by x)``
-both gather a whole group in one place.  Here the values are range-partitioned
-by (group, value) with a global sort, which splits a huge group over many
-tasks; per-partition counts (one row per partition and group) then give every
-row its exact rank, and only the rows at the wanted ranks are picked out.
+both gather a whole group in one place.  Here equal values are counted first,
+so a value that millions of rows share is one row.  The distinct values are
+then range-partitioned by (group, value), which splits a huge group over many
+tasks, and the totals of the partitions before it give each value its ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,34 +28,26 @@ def nearest_rank(df: DataFrame, groups: Sequence[str], value: str,
     """
     checkpoint_root(df.sparkSession)
     groups = list(groups)
-    base = df.select(*groups, value).filter(F.col(value).isNotNull())
-    # Row ids must be identical in the two branches that read them, so the
-    # sorted, numbered rows are materialised once in the checkpoint folder.
-    ordered = (base.orderBy(*groups, value)
-                   .withColumn("_rid", F.monotonically_increasing_id())
-                   .withColumn("_pid", F.shiftright("_rid", 33))
-                   .checkpoint())
-
-    parts = (ordered.groupBy("_pid", *groups)
-                    .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_rid0")))
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
+    # Both branches below must see the same partitions, so these are written once.
+    ranged = (counts.repartitionByRange(*groups, value)
+                    .withColumn("_pid", F.spark_partition_id()).checkpoint())
+
     by_group = Window.partitionBy(*groups)
-    parts = (parts
-             .withColumn("_before", F.coalesce(F.sum("_cnt").over(
-                 by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-             .withColumn("_n", F.sum("_cnt").over(by_group)))
-
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_p"))
-        for name, p in probs.items()]))
-    targets = (parts.select("*", wanted.alias("_t"))
-                    .withColumn("_rank", F.greatest(F.lit(1), F.ceil(F.col("_t._p") * F.col("_n"))))
-                    .filter((F.col("_rank") > F.col("_before"))
-                            & (F.col("_rank") <= F.col("_before") + F.col("_cnt")))
-                    .select(*groups, "_n", F.col("_t._name").alias("_name"),
-                            (F.col("_rid0") + F.col("_rank") - F.col("_before") - 1).alias("_rid")))
-
-    picked = ordered.select("_rid", value).join(targets, "_rid")
-    return (picked.groupBy(*groups)
-                  .agg(F.max("_n").alias("n"),
-                       *[F.max(F.when(F.col("_name") == name, F.col(value))).alias(name)
-                         for name in probs]))
+    earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_pid", *groups).agg(F.sum("_c").alias("_cnt")).select(
+        F.col("_pid").alias("_part"), *[F.col(g).alias(f"_of_{g}") for g in groups],
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_cnt").over(by_group).alias("_n"))
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups],
+                  F.col("_pid") == F.col("_part"))
+
+    up_to = Window.partitionBy("_pid", *groups).orderBy(value)
+    last = F.col("_before") + F.col("_upto")
+    ranked = ranged.withColumn("_upto", F.sum("_c").over(up_to)).join(parts, same)
+
+    def at(p: float) -> F.Column:
+        rank = F.greatest(F.lit(1), F.ceil(F.lit(float(p)) * F.col("_n")))
+        return F.max(F.when((rank > last - F.col("_c")) & (rank <= last), F.col(value)))
+
+    return ranked.groupBy(*groups).agg(F.max("_n").alias("n"), *[at(p).alias(name) for name, p in probs.items()])

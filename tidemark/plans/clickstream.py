@@ -376,3 +376,42 @@ def parse_event_props(spark: SparkSession, base: str) -> DataFrame:
                      variant_field(v, "$.ab", "string").alias("ab"),
                      variant_field(v, "$.cart", "array<bigint>").alias("cart"))
 
+
+def search_outcomes(events: DataFrame, minutes: int = 30) -> DataFrame:
+    """One row per search: its raw term and whether a view, cart add or purchase belongs to it.
+
+    An event belongs to the latest earlier search of its device, at most
+    ``minutes`` old.  Such a search lies in the event's own time bucket of
+    that length or in the one before, so every search is also handed to the next
+    bucket, and a busy device is spread over its buckets.
+    """
+    width = minutes * 60_000_000
+    x = events.select("device_id", "event_type", "event_id", F.unix_micros("event_ts").alias("_at"),
+                      F.when(F.col("event_type") == "search", raw_search_term("page_url")).alias("_raw"))
+    bucket = F.floor(F.col("_at") / width).cast("bigint")
+    is_search = F.coalesce(F.col("event_type") == "search", F.lit(False))
+    x = x.withColumn("_search", is_search).filter(F.col("_search") | F.col("device_id").isNotNull()).withColumn(
+        "_b", F.explode(F.when(F.col("_search"), F.array(bucket, bucket + 1)).otherwise(F.array(bucket))))
+    earlier = (Window.partitionBy("device_id", "_b").orderBy("_at")
+                     .rangeBetween(Window.unboundedPreceding, -1))
+    this = F.struct("_at", "event_id", "_raw")
+    x = x.withColumn("_last", F.when(F.col("_search"), this).otherwise(
+        F.max(F.when(F.col("_search"), this)).over(earlier)))
+    followed = {name: F.max(~F.col("_search") & F.coalesce(F.col("event_type") == step, F.lit(False))).alias(name)
+                for name, step in zip(("viewed", "carted", "bought"), FUNNEL_STEPS)}
+    return (x.filter(F.col("_at") - F.col("_last._at") <= width)
+             .groupBy(F.col("_last.event_id").alias("event_id"), F.col("_last._raw").alias("_raw"))
+             .agg(*followed.values()))
+
+
+def search_effectiveness(spark: SparkSession, base: str) -> DataFrame:
+    """Per search term: searches, and how many led to a page view, a cart add or a purchase.
+
+    Unicode normalisation runs once per distinct raw term, after counting.
+    """
+    found = search_outcomes(_events(spark, base)).filter(F.col("_raw").isNotNull())
+    counts = {"n_viewed": "viewed", "n_carted": "carted", "n_bought": "bought"}
+    per_raw = found.groupBy("_raw").agg(F.count(F.lit(1)).alias("n_searches"),
+                                        *[F.count_if(flag).alias(name) for name, flag in counts.items()])
+    return (per_raw.withColumn("term", nfc(F.col("_raw"))).groupBy("term")
+                   .agg(*[F.sum(name).alias(name) for name in ("n_searches", *counts)]))

@@ -12,6 +12,8 @@ table's pointer, so a failed run never leaves a half-written current table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import secrets
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import (EVENT_TYPES, ORDER_STATUSES, json_object, month_start,
-                                        norm_lower, utc_date)
+                                        norm_lower, url_path, utc_date)
 from tidemark.operators.dedupe import latest_per_key
 from tidemark.plans.common import (clean_events, counted_lines, current_shoppers, orders_by_id,
                                    small_dimension, unambiguous_orders)
@@ -38,10 +40,11 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 
 
 def _save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
+    """Replace the table at ``path``; each partition gets few files, a large one several."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def _reasons(*checks: tuple[str, F.Column]) -> F.Column:
@@ -468,7 +471,7 @@ def events_by_day_backfill(spark: SparkSession, base: str, out: str | None = Non
                   .join(touched, "event_date", "left_semi"))
     new_mark = arrived.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
     if new_mark is not None:
-        (events.select(*EVENT_COLUMNS, "event_date").write.mode("overwrite")
+        (events.select(*EVENT_COLUMNS, "event_date").hint("rebalance", "event_date").write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic")
                .partitionBy("event_date").parquet(f"{out}/events"))
         spark.createDataFrame([(new_mark,)], "last_ingest_us bigint").coalesce(1).write.mode("append").json(
@@ -480,3 +483,36 @@ def events_by_day_backfill(spark: SparkSession, base: str, out: str | None = Non
         F.count(F.lit(1)).alias("n_events"), F.count(F.when(late, 1)).alias("n_late"),
         F.max("ingest_ts").alias("last_ingest_ts"))
 
+
+def keyed_token(key: str | F.Column, text: F.Column) -> F.Column:
+    """HMAC-SHA-256 of a text under the padded inner and outer keys in the struct ``key``, in hex."""
+    pads = F.col(key) if isinstance(key, str) else key
+    inner = F.unhex(F.sha2(F.concat(pads["inner"], F.encode(text, "UTF-8")), 256))
+    return F.sha2(F.concat(pads["outer"], inner), 256)
+
+
+def shareable_events(spark: SparkSession, base: str, key: bytes | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Publish clean events without personal data; keyed tokens stand for users and devices.
+
+    The same ``key`` gives the same tokens on every run, so keep it secret
+    and outside the output.  Without one, a random key is used once and
+    forgotten: visitors stay distinguishable within that publication only.
+    The key reaches the tasks as a one-row table, which keeps it out of
+    query plans and event logs.
+    """
+    t = ShopTables(spark, base)
+    target = f"{_out(spark, out, 'shareable_events')}/events"
+    secret = key if key is not None else secrets.token_bytes(32)
+    if not secret:
+        raise ValueError("the key must not be empty")
+    block = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    pads = spark.createDataFrame([((bytes(b ^ 0x36 for b in block), bytes(b ^ 0x5C for b in block)),)],
+                                 "_key struct<inner: binary, outer: binary>")
+    events = clean_events(t.web_events).crossJoin(F.broadcast(pads)).select(
+        "event_id",
+        keyed_token("_key", F.concat(F.lit("user:"), F.col("user_id").cast("string"))).alias("user_token"),
+        keyed_token("_key", F.concat(F.lit("device:"), F.col("device_id"))).alias("device_token"),
+        "event_type", "event_ts", url_path("page_url").alias("path"), "product_id", "value")
+    _save(events, target)
+    return spark.read.parquet(target)

@@ -228,13 +228,13 @@ def repeat_purchase_rate(spark: SparkSession, base: str, days: int = 90) -> Data
     t = ShopTables(spark, base)
     orders = orders_by_id(t.shop_orders, ["shopper_id", "order_ts"]).filter(
         F.col("shopper_id").isNotNull())
-    first = orders.groupBy("shopper_id").agg(F.min("order_ts").alias("_first"))
-    window_end = F.col("_first") + F.expr(f"interval {days * 24} hours")
-    repeat = (orders.join(first, "shopper_id")
-                    .filter((F.col("order_ts") > F.col("_first")) & (F.col("order_ts") <= window_end))
-                    .select("shopper_id").distinct()
-                    .withColumn("_repeat", F.lit(1)))
-    x = first.join(repeat, "shopper_id", "left")
+    # A shopper's two earliest order times decide.  Each task keeps two rows a
+    # shopper before the shuffle, so a bulk buyer's orders never meet.
+    times = top_k(orders.select("shopper_id", "order_ts").distinct(), ["shopper_id"], [F.col("order_ts")], 2)
+    second = F.max(F.when(F.col("rank") == 2, F.col("order_ts")))
+    x = times.groupBy("shopper_id").agg(F.min("order_ts").alias("_first"), second.alias("_second"))
+    in_time = F.col("_second") <= F.col("_first") + F.expr(f"interval {days * 24} hours")
+    x = x.withColumn("_repeat", F.when(in_time, 1))
     agg = x.groupBy(month_start("_first").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("n_new"), F.count("_repeat").alias("n_repeat"))
     return agg.withColumn("rate", safe_ratio(F.col("n_repeat"), F.col("n_new")))
@@ -483,3 +483,38 @@ def shopper_360(spark: SparkSession, base: str) -> DataFrame:
         zero_if_null(F.col("revenue")).alias("revenue"),
         F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
         "last_event_ts")
+
+
+def daily_rates(rates: DataFrame, days: DataFrame) -> DataFrame:
+    """(currency, day, eur_per_unit): for each wanted day the rate of that day or the latest before it.
+
+    ``days`` holds distinct (currency, day).  A currency has one row per
+    calendar day, so the window is small.  Days before a first rate keep null.
+    """
+    known = rates.select("currency", F.col("rate_date").alias("day"), "eur_per_unit", F.lit(False).alias("_wanted"))
+    wanted = days.select("currency", "day", F.lit(None).cast("decimal(12,8)").alias("eur_per_unit"),
+                         F.lit(True).alias("_wanted"))
+    per_day = known.unionByName(wanted).groupBy("currency", "day").agg(
+        F.max("eur_per_unit").alias("eur_per_unit"), F.max("_wanted").alias("_wanted"))
+    so_far = Window.partitionBy("currency").orderBy("day")
+    return (per_day.withColumn("eur_per_unit", F.last("eur_per_unit", ignorenulls=True).over(so_far))
+                   .filter("_wanted").drop("_wanted"))
+
+
+def revenue_in_reporting_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per market and month in EUR, at the rate of each order's day.
+
+    Lines are summed per market, currency and day before they meet the rates:
+    sums are exact, so converting them once equals converting every line.
+    """
+    t = ShopTables(spark, base)
+    per_day = (counted_lines(t.shop_orders, t.order_lines, ["market_id", "currency", "order_ts"])
+               .groupBy("market_id", "currency", F.to_date("order_ts").alias("day"))
+               .agg(F.sum("revenue").cast("decimal(25,4)").alias("_revenue"), F.count(F.lit(1)).alias("_lines")))
+    rates = daily_rates(t.fx_rates, per_day.select("currency", "day").distinct())
+    return (per_day.join(rates, ["currency", "day"], "left")
+                   .groupBy("market_id", month_start("day").alias("month"))
+                   .agg(F.round(F.sum(F.col("_revenue") * F.col("eur_per_unit")), 2).cast("decimal(38,2)")
+                         .alias("revenue_eur"),
+                        F.coalesce(F.sum(F.when(F.col("eur_per_unit").isNull(), F.col("_lines"))), F.lit(0))
+                         .alias("n_unconverted")))

@@ -74,6 +74,18 @@ WEB_EVENTS = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
+FX_RATES = T.StructType([
+    T.StructField("currency", T.StringType()),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("eur_per_unit", T.DecimalType(12, 8)),
+])
+
+INVENTORY_SNAPSHOTS = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("stock_units", T.IntegerType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "markets": MARKETS,
     "products": PRODUCTS,
@@ -81,6 +93,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "shop_orders": SHOP_ORDERS,
     "order_lines": ORDER_LINES,
     "web_events": WEB_EVENTS,
+    "fx_rates": FX_RATES,
+    "inventory_snapshots": INVENTORY_SNAPSHOTS,
 }
 
 
