@@ -28,9 +28,9 @@ def test_revenue_report_shuffles_lines_once(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 3, plan
 
 
-def test_event_dedupe_limits_before_the_shuffle(spark, sf001):
+def test_events_are_sorted_once_before_the_dedupe(spark, sf001):
     plan = _plan(clickstream.daily_activity(spark, sf001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert len(re.findall(r"Sort \[event_id", plan)) == 1, plan
 
 
 def test_sessions_never_window_raw_events_by_user_alone(spark, sf001):

@@ -45,6 +45,7 @@ def stream_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {
         "hourly_event_counts": streams.run_hourly_event_counts,
         "event_ingest": streams.run_event_ingest,
+        "order_ingest": streams.run_order_ingest,
         "purchase_revenue": streams.run_purchase_revenue,
         "cart_to_purchase": streams.run_cart_to_purchase,
         "sessions": streams.run_session_stream,
@@ -67,7 +68,11 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--glob", default=None,
                         help="file-name pattern, when the folder holds other tables too")
+    stream.add_argument("--markets", default=None,
+                        help="market reference table (Parquet), needed by order_ingest only")
     args = parser.parse_args(argv)
+    if args.command == "stream" and (args.job == "order_ingest") != bool(args.markets):
+        parser.error("--markets goes with order_ingest, and with no other job")
 
     if args.command == "list":
         for name in batch_jobs():
@@ -81,7 +86,9 @@ def main(argv: list[str] | None = None) -> int:
         result = batch_jobs()[args.job](spark, args.base)
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        stream_jobs()[args.job](spark, args.source, args.out, args.checkpoint, glob=args.glob)
+        tables = {"markets": spark.read.parquet(args.markets)} if args.markets else {}
+        stream_jobs()[args.job](spark, args.source, out=args.out, checkpoint=args.checkpoint, glob=args.glob,
+                                **tables)
     return 0
 
 

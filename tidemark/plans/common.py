@@ -64,12 +64,15 @@ def clean_events(events: DataFrame, where: Column | None = None) -> DataFrame:
     event type shuffles the long URL and JSON text of that type only.
     Copies that share (event_id, ingest_ts) are identical, so that pair
     names the winning row.
+
+    Few events have copies, so a limit per task before the shuffle would sort
+    everything to remove little; events are shuffled first and sorted once.
     """
     if where is None:
-        first = first_per_key(events, ["event_id"], [F.col("ingest_ts"), F.col("event_ts")])
+        first = first_per_key(events.repartition("event_id"), ["event_id"], [F.col("ingest_ts"), F.col("event_ts")])
         return first.withColumn("event_type", norm_lower("event_type"))
-    winners = first_per_key(events.select("event_id", "ingest_ts", "event_ts"), ["event_id"],
-                            [F.col("ingest_ts"), F.col("event_ts")])
+    winners = first_per_key(events.select("event_id", "ingest_ts", "event_ts").repartition("event_id"),
+                            ["event_id"], [F.col("ingest_ts"), F.col("event_ts")])
     candidates = events.withColumn("event_type", norm_lower("event_type")).filter(where)
     return candidates.join(winners, ["event_id", "ingest_ts", "event_ts"], "left_semi")
 
