@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_date
 from tidemark.plans import ingest
 from tidemark.sources.tables import ShopTables
 
@@ -45,6 +46,11 @@ def test_day_by_day_updates_resume_after_last_date(spark, sf001, scratch_dir):
     one_go = ingest.upsert_shopper_updates(spark, sf001, out=f"{scratch_dir}/one")
     assert part.count() < full.count()
     assert full.exceptAll(one_go).count() == 0 and again.exceptAll(one_go).count() == 0
+    # Both ways log the same changes for every date, and the insertions add up to the table.
+    logs = [sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/{name}/_log/*").collect())) for name in ("daily", "one")]
+    dates = ShopTables(spark, sf001).shoppers.select(utc_date("updated_ts")).distinct().count()
+    assert logs[0] == logs[1] and len(logs[0]) == dates
+    assert sum(inserted for _, inserted, _ in logs[0]) == one_go.count()
 
 
 def test_history_extension_closes_current_rows(spark, sf001):

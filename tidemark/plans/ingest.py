@@ -305,14 +305,28 @@ def current_shoppers_table(spark: SparkSession, base: str, out: str | None = Non
     return upsert_shoppers(spark, target, t.shoppers).select(*SHOPPER_COLUMNS)
 
 
+def daily_changes(current: DataFrame | None, pending: DataFrame) -> DataFrame:
+    """(applied_date, n_inserted, n_replaced): what each date's batch does to the table before it."""
+    batches = pending.groupBy("shopper_id", utc_date("updated_ts").alias("applied_date")).agg(
+        F.max("updated_ts").alias("updated_ts"))
+    if current is not None:
+        batches = batches.unionByName(current.select("shopper_id", "updated_ts"), allowMissingColumns=True)
+    earlier = F.max("updated_ts").over(Window.partitionBy("shopper_id").orderBy("updated_ts").rowsBetween(
+        Window.unboundedPreceding, -1))
+    return (batches.withColumn("_earlier", earlier).filter("applied_date is not null").groupBy("applied_date")
+                   .agg(F.count_if(F.col("_earlier").isNull()).alias("n_inserted"),
+                        F.count_if(F.col("updated_ts") > F.col("_earlier")).alias("n_replaced")))
+
+
 def upsert_shopper_updates(spark: SparkSession, base: str, out: str | None = None,
                            through: dt.date | None = None) -> DataFrame:
     """Apply the versioned extract day by day (UTC date of updated_ts) as upserts.
 
     The state record keeps the last applied date; a run applies every later
-    date up to ``through`` (all pending dates by default).  Pending dates are
-    merged in one pass, which equals applying them one at a time in date
-    order because the newest version always wins.
+    date up to ``through`` (all pending dates by default).  A daily run merges
+    its one date.  After a pause, the pending dates are merged in one pass,
+    which equals one merge per date because the newest version always wins.
+    The log in ``_log`` has a row for every date either way (``daily_changes``).
     """
     t = ShopTables(spark, base)
     target = _out(spark, out, "upsert_shopper_updates")
@@ -324,11 +338,13 @@ def upsert_shopper_updates(spark: SparkSession, base: str, out: str | None = Non
     if through is not None:
         pending = pending.filter(day <= F.lit(through.isoformat()).cast("date"))
     last = pending.agg(F.max(day).alias("d")).collect()[0]["d"]
+    current = read_current_table(spark, target)
     if last is None:
-        current = read_current_table(spark, target)
         if current is not None:
             return current.select(*SHOPPER_COLUMNS)
         return spark.createDataFrame([], SCHEMAS["shoppers"])
+    # Written before the commit and under its number, so a run that fails here is simply repeated.
+    _save(daily_changes(current, pending), f"{target}/_log/v{state['version'] + 1 if state else 1}")
     return upsert_shoppers(spark, target, pending, last,
                            normalise_email=False).select(*SHOPPER_COLUMNS)
 
