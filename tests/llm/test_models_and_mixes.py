@@ -49,6 +49,24 @@ def test_foreign_text_is_rejected(spark):
     assert identify_languages(foreign, fit_languages(docs)).first()["rejected"]
 
 
+def test_texts_of_a_language_left_out_are_rejected(spark):
+    # Made-up languages: words of syllables that partly occur in all of them.
+    rng = random.Random(5)
+    syllables = {"aa": "the an re in er on ing sh ou th at es", "bb": "der en sch ein er ung ich ach in be au es",
+                 "cc": "que la ent ou re eau es on le eux an in"}
+    def text(lang, words):
+        return " ".join("".join(rng.choices(syllables[lang].split(), k=rng.randint(1, 3))) for _ in range(words))
+    rows = [(i, text(lang, rng.randint(40, 400)), lang, None) for i, lang in enumerate(list(syllables) * 100)]
+    rows += [(1000 + i, text(lang, 1), lang, None) for i, lang in enumerate(list(syllables) * 3)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for left_out in syllables:
+        model = fit_languages(docs.filter((F.col("lang") != left_out) & (F.col("doc_id") % 2 == 0)))
+        got = identify_languages(docs.filter("doc_id % 2 = 1 and doc_id < 1000"), model).collect()
+        foreign = [r["rejected"] for r in got if r["lang"] == left_out]
+        known = [r["rejected"] for r in got if r["lang"] != left_out]
+        assert sum(foreign) > 0.9 * len(foreign) and sum(known) <= 0.02 * len(known)
+
+
 def test_toxic_sentences_are_found(spark):
     rng = random.Random(5)
     rows, labels = [], []

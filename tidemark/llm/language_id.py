@@ -3,8 +3,9 @@
 A text becomes a normalised TF-IDF vector of hashed letter n-grams.  Each
 language has several centroids, found by spherical k-means among labelled
 texts, and a text gets the language of the centroid with the highest cosine.
-A text farther from every centroid than any labelled text was, with a margin,
-is rejected as none of the known languages.
+A text clearly farther from it than that language's own texts are is rejected as
+none of the known languages.  Short and repetitive texts have few n-grams and
+lie far from any centroid, so they are compared with texts of as few.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ DIMS_BITS = 12
 DIMS = 1 << DIMS_BITS
 GRAMS = (2, 3, 4)
 UNDETERMINED = "und"
+# Texts are classed by the power of two below their number of n-grams.
+CLASSES = DIMS_BITS + 1
+# Characters of the pieces that show how far short texts of a language lie.
+PIECES = tuple(1 << bits for bits in range(3, 12))
 # Lower-case ASCII letters and all bytes of longer characters stay, the rest become spaces.
 LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
@@ -71,25 +76,71 @@ def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return _unit(counts * idf)
 
 
+def variety(x: np.ndarray) -> np.ndarray:
+    """Class of unit vectors by how many n-grams, evenly used, would have their sum."""
+    return np.log2(np.maximum(x.sum(1) ** 2, 1)).astype(int).clip(0, CLASSES - 1)
+
+
+def spherical_means(x: np.ndarray, centroids: int) -> np.ndarray:
+    """Unit centroids of unit vectors, by ten rounds of k-means."""
+    centre = x[np.linspace(0, len(x) - 1, min(centroids, len(x))).astype(int)]
+    for _ in range(10):
+        own = (x @ centre.T).argmax(1)
+        centre = _unit(np.array([x[own == k].sum(0) if (own == k).any() else centre[k]
+                                 for k in range(len(centre))]))
+    return centre
+
+
+def least_cosines(texts: list[str], x: np.ndarray, idf: np.ndarray, centroids: int, tail: float,
+                  enough: int = 20) -> np.ndarray:
+    """The ``tail`` quantile of one language's cosines, for each class of ``variety``.
+
+    Each half of the texts, whole and as pieces of several lengths, is compared
+    with centroids of the other half.  Classes with fewer than ``enough``
+    values follow their neighbours.  A single text shows no distances: all 0.
+    """
+    kinds, cosines = [np.zeros(0, int)], [np.zeros(0)]
+    for half in (0, 1) if len(texts) > 1 else ():
+        centre = spherical_means(x[half::2], centroids)
+        parts = [x[1 - half::2]]
+        for size in PIECES:
+            starts = [(t, max(0, len(t) - size) // 2) for t in texts[1 - half::2]]
+            parts += [weighted(c, idf) for _, c in ngram_counts(pa.array([t[at:at + size] for t, at in starts]))]
+        for part in parts:
+            part = part[part.any(1)]
+            kinds.append(variety(part))
+            cosines.append((part @ centre.T).max(1))
+    kind, cosine = np.concatenate(kinds), np.concatenate(cosines)
+    if not len(kind):
+        return np.zeros(CLASSES)
+    held = np.bincount(kind, minlength=CLASSES)
+    known = np.nonzero(held >= min(enough, held.max()))[0]
+    return np.interp(np.arange(CLASSES), known, [np.quantile(cosine[kind == k], tail) for k in known])
+
+
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, and one row per centroid."""
+    """Inverse document frequencies, and one row per centroid.
+
+    ``least_cosine`` has a column for each class of ``variety``.
+    """
 
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    least_cosine: float
+    least_cosine: np.ndarray
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", centroids: int = 4, sample_rows: int = 500,
-                  margin: float = 0.25) -> LanguageModel:
+                  tail: float = 0.01, margin: float = 0.8) -> LanguageModel:
     """Learn from rows with a text and a language.
 
     Document frequencies count all rows.  Centroids come from up to
-    ``sample_rows`` texts of each language, the same ones in every run.  The
-    lowest cosine between a sampled text and its own centroids, times
-    ``margin``, is the least that a text needs not to be rejected.
+    ``sample_rows`` texts of each language, the same ones in every run.  All but
+    the share ``tail`` of a language's texts with about as many n-grams have some
+    cosine or more; that cosine times ``margin`` is the least that a text needs
+    not to be rejected.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).cast("string").alias("lang")).filter(
@@ -121,20 +172,17 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"])
         x = np.concatenate([weighted(c, idf) for _, c in ngram_counts(pa.array(group["text"]))])
-        centre = x[np.linspace(0, len(x) - 1, min(centroids, len(x))).astype(int)]
-        for _ in range(10):
-            own = (x @ centre.T).argmax(1)
-            centre = _unit(np.array([x[own == k].sum(0) if (own == k).any() else centre[k]
-                                     for k in range(len(centre))]))
-        least = float((x @ centre.T).max(1).min())
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centre), "least": least})
+        centre = spherical_means(x, centroids)
+        least = margin * least_cosines(group["text"].tolist(), x, idf, centroids, tail)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centre),
+                             "least": [least] * len(centre)})
 
     found = sample.groupBy("lang").applyInPandas(
-        cluster, "lang string, centroid array<float>, least double").toPandas().sort_values(
+        cluster, "lang string, centroid array<float>, least array<double>").toPandas().sort_values(
         "lang", kind="stable")
     return LanguageModel(idf, found["lang"].tolist(),
                          np.array(found["centroid"].tolist(), np.float32).reshape(-1, DIMS),
-                         margin * float(found["least"].min()) if len(found) else 0.0)
+                         np.array(found["least"].tolist(), float).reshape(-1, CLASSES))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -152,15 +200,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best = np.zeros(len(batch), np.int64)
-            score = np.zeros(len(batch))
+            score, least = np.zeros(len(batch)), np.zeros(len(batch))
             if model.languages:
                 for rows, counts in ngram_counts(batch.column(position)):
-                    near = weighted(counts, model.idf) @ model.centroids.T
+                    x = weighted(counts, model.idf)
+                    near = x @ model.centroids.T
                     best[rows], score[rows] = near.argmax(1), near.max(1).clip(0, 1)
+                    least[rows] = model.least_cosine[best[rows], variety(x)]
             label = pa.array([*model.languages, UNDETERMINED]).take(
                 pa.array(best if model.languages else best * 0))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, label, pa.array(score), pa.array(score < model.least_cosine)],
+                [*batch.columns, label, pa.array(score), pa.array(score < least)],
                 [*columns, *names])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
