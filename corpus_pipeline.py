@@ -6,7 +6,7 @@ the next one starts, so a failed run resumes from whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.jobs import MIX_SHARE, SOURCE_WEIGHTS
@@ -30,23 +30,28 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def row_key() -> Column:
+    """Tells documents apart that share an id or have none; those with an id come first."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
     A repeated row is kept once.  Documents without an id stay only if no
     document with an id is in their group.
     """
-    groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    return kept.drop("kept_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = docs.withColumn("row_key", row_key())
+    groups = near_duplicate_groups(keyed, shingle_words=4, radius=4, id_col="row_key")
+    first = groups.filter(F.col("row_key") == F.col("component_id")).select("row_key").distinct()
+    return keyed.join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    mix = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS), MIX_SHARE)
-    copies = mix.filter("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").distinct()
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    keyed = docs.withColumn("row_key", row_key())
+    mix = mix_sources(keyed, cycled_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, id_col="row_key")
+    taken = keyed.join(mix.filter("copies > 0").select("row_key", "copies").distinct(), "row_key")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 

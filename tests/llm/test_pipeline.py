@@ -34,3 +34,19 @@ def test_stages_on_an_empty_table(spark, scratch_dir):
     for _, stage in STAGES:
         docs = stage(spark, docs, scratch_dir)
         assert docs.count() == 0
+
+
+def test_different_texts_without_an_id_or_with_the_same_one_stay(spark, scratch_dir):
+    rng = random.Random(9)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80))
+    texts = [text() for _ in range(40)]
+    rows = [(None if i < 20 else 7 if i < 30 else i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    rows += [rows[0], rows[25], (None, texts[35], "en", "s", 1), (3, texts[1], "en", "s", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    stages = dict(STAGES)
+    kept = stages["near-duplicate removal"](spark, docs, scratch_dir)
+    got = sorted((r["text"], r["doc_id"]) for r in kept.collect() if r["doc_id"] is not None)
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+    assert got == sorted((t, i) for i, t, *_ in rows[20:30] + rows[30:40] + rows[-1:])
+    mixed = [r["text"] for r in stages["source mixing"](spark, kept, scratch_dir).collect()]
+    assert {mixed.count(t) for t in texts[:20]} == {mixed.count(t) for t in texts[20:30]} == {1, 2}
