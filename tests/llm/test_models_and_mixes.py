@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.language_id import fit_languages, id_fold, identify_languages
 from tidemark.llm.mixing import cycled_weights, mix_sources
 from tidemark.llm.nearest import nearest_neighbours
-from tidemark.llm.sharding import assign_shards
+from tidemark.llm.sharding import assign_shards, write_shards
 from tidemark.llm.toxicity import fit_sentences, score_toxicity
 
 WORDS = {"en": "the and that with from which there house tree would", "de": "der und nicht mit ein ich haus baum würde schön",
@@ -162,3 +162,16 @@ def test_only_large_shards_split(spark):
         assert n + sum(r["n_bytes"] for s, rs in shards.items() if s.startswith(sibling) for r in rs) > 3000
     assert {r["shard"] for r in assign_shards(docs, 1 << 30).collect()} == {""}
     assert assign_shards(docs.limit(0), 10).count() == 0
+
+
+def test_all_rows_are_written_to_their_shard_once(spark, scratch_dir):
+    rows = [(None if i % 3 == 0 else i % 40, f"text {i} " * (i % 9)) for i in range(500)] + [(3, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    shards = assign_shards(docs, 2000)
+    write_shards(docs, shards, f"{scratch_dir}/shards")
+    written = spark.read.schema("doc_id bigint, text string, shard string").parquet(f"{scratch_dir}/shards").collect()
+    assert sorted(map(str, [(r["doc_id"], r["text"]) for r in written])) == sorted(map(str, rows))
+    size = defaultdict(int)
+    for r in written:
+        size[r["shard"]] += len(r["text"] or "")
+    assert len(size) > 3 and size == {r["shard"]: r["shard_bytes"] for r in shards.collect()}

@@ -71,7 +71,16 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id",
     return result
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` below ``path`` with one folder per shard of ``shards``."""
-    assigned = docs.join(shards.select(id_col, "shard").distinct(), id_col)
+def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id",
+                 text_col: str = "text") -> None:
+    """Write every row of ``docs`` once below ``path``, with one folder per shard of ``shards``.
+
+    A row's shard is the one that its hash begins with, so rows without an id
+    and different texts under one id find theirs.
+    """
+    names = shards.select("shard").distinct()
+    depths = [row[0] for row in names.select(F.length("shard")).distinct().collect()]
+    bits = F.lpad(F.bin(F.xxhash64(id_col, text_col)), HASH_BITS, "0")
+    begins = F.explode(F.array(*[F.substring(bits, 1, depth) for depth in depths])) if depths else F.lit("")
+    assigned = docs.withColumn("shard", begins).join(F.broadcast(names), "shard")
     assigned.repartition("shard").write.partitionBy("shard").parquet(path)
