@@ -116,6 +116,15 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_outliers_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(7, 4))[np.arange(703) % 7]
+    x[700:] += 1000
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(df, F.lit(True), 10, leaf_rows=110)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {10}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     rows = [(i, "w " * int(rng.lognormvariate(4, 1)), rng.choice(["a", "a", "a", "b", "c", None]), "x") for i in range(900)]

@@ -73,13 +73,19 @@ def file_vectors(tree: Tree, x: np.ndarray) -> np.ndarray:
     return found
 
 
-def visit_order(tree: Tree, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves that a best-bin-first walk reaches."""
-    queue, order, tie = [(0.0, 0, tree)], [], 0
-    while queue and len(order) < visits:
+def visit_order(tree: Tree, query: np.ndarray, visits: int, held: np.ndarray | None = None,
+                rows: int = 0) -> list[int]:
+    """The first ``visits`` leaves that a best-bin-first walk reaches.
+
+    With the row counts ``held`` of all leaves, the walk goes on until its
+    leaves have ``rows`` rows or none is left.
+    """
+    queue, order, tie, found = [(0.0, 0, tree)], [], 0, 0
+    while queue and (len(order) < visits or found < rows):
         _, _, node = heapq.heappop(queue)
         if not node.children:
             order.append(node.leaf)
+            found += 0 if held is None else held[node.leaf]
             continue
         far = ((node.centres - query) ** 2).sum(1)
         for distance, child in zip(far.tolist(), node.children):
@@ -169,10 +175,14 @@ def nearest_neighbours(embeddings: DataFrame, is_query, k: int = 10, recall: flo
         if needed:
             visits = needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]
 
+    held_rows = np.zeros(leaves, np.int64)
+    for row in indexed.groupBy("leaf").agg(F.count_distinct("id").alias("n")).collect():
+        held_rows[row["leaf"]] = row["n"]
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, query in enumerate(matrix(batch.column("vector")) if len(batch) else ()):
-                order = visit_order(tree, query, visits)
+                order = visit_order(tree, query, visits, held_rows, k + 1)
                 same = pa.array(np.full(len(order), i))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(same), batch.column("vector").take(same),
