@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.embedding_dedup import near_duplicate_vectors
+from tidemark.llm.filter_audit import audit_quality_filters
 from tidemark.llm.language_id import fit_languages, id_fold, identify_languages
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import cycled_weights, mix_sources
@@ -14,7 +15,9 @@ from tidemark.llm.packing import pack_texts
 from tidemark.llm.sharding import assign_shards
 from tidemark.llm.simhash_dedup import near_duplicate_groups
 from tidemark.llm.tables import read_text_table
+from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.toxicity import fit_sentences, score_toxicity
+from tidemark.session import run_folder
 
 SHARD_BYTES = 64 << 20
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -78,3 +81,14 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all others."""
     return nearest_neighbours(read_text_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus's token files, as read back from them."""
+    sections = write_token_files(read_text_table(spark, base, "documents"), run_folder(spark, "token_files"))
+    return read_token_files(sections).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_filter_orders(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, per source."""
+    return audit_quality_filters(read_text_table(spark, base, "documents"), read_text_table(spark, base, "labels"))
