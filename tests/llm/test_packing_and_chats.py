@@ -21,6 +21,18 @@ def test_words_encode_like_whole_texts():
     assert [x.tolist() for x in encoder.encode(texts)] == whole
 
 
+def test_a_full_cache_forgets_rare_words_only():
+    rng = np.random.default_rng(3)
+    encoder = WordEncoder(TOKENIZER, cache_bytes=20_000)
+    for _ in range(40):
+        texts = [" ".join(f"often{a} rare{b}" for a, b in zip(rng.integers(0, 9, 5), rng.integers(0, 10**6, 5)))
+                 for _ in range(4)]
+        whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [x.tolist() for x in encoder.encode(texts)] == whole
+        assert encoder.held_bytes < 30_000
+    assert sum(word.startswith(b"often") for word in encoder.known) == 9
+
+
 def test_pieces_rebuild_every_document(spark):
     rows = [(1, "one two three", "x"), (2, None, None), (3, "", "y"), (4, "word " * 900, "z"),
             (4, "word " * 900, "z"), (None, "lost", "q")]

@@ -39,21 +39,38 @@ class WordEncoder:
 
     The tokenizer must treat white space as a boundary and ignore the case of
     A-Z, as lower-casing word-end vocabularies do; ids then equal those of the
-    whole text.  The cache starts afresh after ``cached_words`` words.
+    whole text.  Once the cache holds about ``cache_bytes``, the words that came up
+    least since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, cached_words: int = 3 << 19):
+    WORD_BYTES = 220  # of a cached word beside its own characters, ids included
+
+    def __init__(self, tokenizer_file: str, cache_bytes: int = 64 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.cached_words = cached_words
-        self._clear()
-
-    def _clear(self) -> None:
+        self.cache_bytes = cache_bytes
         self.known: dict[bytes, int] = {}
+        self.held_bytes = 0
         self.ends = np.zeros(1 << 16, np.int64)  # of word i's ids at i + 1
+        self.uses = np.zeros(1 << 16, np.int32)
         self.flat = np.zeros(1 << 18, np.int32)
 
+    def _forget(self) -> None:
+        """Keep the words used most, at most half of the cache."""
+        words, n = list(self.known), len(self.known)
+        sizes = np.fromiter(map(len, words), np.int64, n) + self.WORD_BYTES
+        by_use = np.argsort(-self.uses[:n], kind="stable")
+        kept = np.sort(by_use[(np.cumsum(sizes[by_use]) <= self.cache_bytes // 2) & (self.uses[by_use] > 1)])
+        lengths = np.diff(self.ends[:n + 1])[kept]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        self.flat[:total] = self.flat[np.arange(total) + np.repeat(self.ends[kept] - (ends - lengths), lengths)]
+        self.ends[1:len(kept) + 1] = ends
+        self.uses[:] = 0
+        self.known = {words[i]: place for place, i in enumerate(kept.tolist())}
+        self.held_bytes = int(sizes[kept].sum())
+
     def _learn(self, new: list[bytes]) -> None:
         coded = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True,
                                       add_special_tokens=False)
@@ -62,16 +79,18 @@ class WordEncoder:
         start, last = int(self.ends[first]), first + len(new)
         while last >= len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+            self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
         while start + len(coded.ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
         self.known.update(zip(new, range(first, last)))
+        self.held_bytes += sum(map(len, new)) + self.WORD_BYTES * len(new)
         self.ends[first + 1:last + 1] = start + np.cumsum(lengths)
         self.flat[start:start + len(coded.ids)] = coded.ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One int32 array of ids per text."""
-        if len(self.known) > self.cached_words:
-            self._clear()
+        if self.held_bytes > self.cache_bytes:
+            self._forget()
         # Special tokens are case-sensitive, so a text that may hold one keeps its case.
         words = [(b if b"<|" in b else b.lower()).split() for b in (t.encode() for t in texts)]
         flat_words = list(chain.from_iterable(words))
@@ -81,6 +100,7 @@ class WordEncoder:
             missing = [flat_words[i] for i in unknown]
             self._learn(list(dict.fromkeys(missing)))
             at[unknown] = np.fromiter(map(self.known.get, missing), np.int64, len(missing))
+        np.add.at(self.uses, at, 1)
         lengths = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(lengths)
         ids = self.flat[np.arange(ends[-1] if len(ends) else 0)
