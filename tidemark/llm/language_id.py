@@ -160,14 +160,14 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     counted = counted if len(counted) else np.zeros(DIMS + 1)
     idf = (np.log((1 + counted[-1]) / (1 + counted[:-1])) + 1).astype(np.float32)
 
-    # Only about four times the sample is ranked, however common a language is.
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
-    chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("_n")) < F.lit(4 * sample_rows * (1 << 30))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = (rows.select("id", "lang").join(sizes, "lang").filter(chance)
-                  .withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= sample_rows)
-                  .select("id", "lang"))
-    sample = rows.join(picked.distinct(), ["id", "lang"])
+    # Where texts are read, all but about four times the sample are left out, however common
+    # a language is.  There is one size per language, as there are few centroids per language.
+    sizes = F.broadcast(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    draw = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    chance = (F.pmod(draw, F.lit(1 << 30)) * F.col("n")) < F.lit(4 * sample_rows * (1 << 30))
+    order = Window.partitionBy("lang").orderBy(draw, "id", F.xxhash64("text"))
+    sample = (rows.join(sizes, "lang").filter(chance).withColumn("place", F.row_number().over(order))
+                  .filter(F.col("place") <= sample_rows).select("id", "text", "lang"))
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"])
@@ -185,15 +185,15 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                          np.array(found["least"].tolist(), float).reshape(-1, CLASSES))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``rejected``.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                       names: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` and ``rejected``, or under other ``names``.
 
     ``score`` is the cosine with the nearest centroid, from 0 to 1.  A text
     that is null or has no letter is ``und`` with score 0 and rejected, as is
     every text if nothing was learned.  Equal cosines go to the language that
     sorts first.  Columns of these names are replaced, all others stay.
     """
-    names = ["lang_pred", "score", "rejected"]
     kept = docs.drop(*names)
     columns, position = kept.columns, kept.columns.index(text_col)
 
@@ -214,12 +214,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 [*columns, *names])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    scored = kept.mapInArrow(run, f"{types}, lang_pred string, score double, rejected boolean")
+    scored = kept.mapInArrow(run, f"{types}, `{names[0]}` string, `{names[1]}` double, `{names[2]}` boolean")
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
     return scored.withColumns({
-        "lang_pred": F.when(readable, F.col("lang_pred")).otherwise(UNDETERMINED),
-        "score": F.when(readable, F.col("score")).otherwise(0.0),
-        "rejected": F.when(readable, F.col("rejected")).otherwise(True)})
+        name: F.when(readable, F.col(name)).otherwise(otherwise)
+        for name, otherwise in zip(names, (UNDETERMINED, 0.0, True))})
 
 
 def id_fold(id_col: str, folds: int) -> Column:
