@@ -116,6 +116,23 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_many_queries_of_one_leaf_stream_past_its_rows(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(500, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 37)  # rows and queries of a block come in several batches
+    try:
+        found = nearest_neighbours(df, F.lit(True), 5, leaf_rows=500, block_rows=200)
+        got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found.collect()}
+    finally:
+        spark.conf.set(key, before)
+    far = np.linalg.norm(x[:, None] - x[None], axis=2)
+    np.fill_diagonal(far, np.inf)
+    assert got == {(q, n + 1): i for q in range(500) for n, i in enumerate(far[q].argsort()[:5].tolist())}
+
+
 def test_outliers_get_all_their_neighbours(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(7, 4))[np.arange(703) % 7]
@@ -173,6 +190,27 @@ def test_only_large_shards_split(spark):
     assert assign_shards(docs.limit(0), 10).count() == 0
 
 
+def test_shards_equal_splitting_one_by_one(spark):
+    rng = random.Random(11)
+    rows = [(rng.randrange(300), "x" * rng.randrange(60)) for _ in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bits = F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0").alias("bits")
+    hashed = [(r["doc_id"], len(r["text"]), r["bits"]) for r in docs.select("*", bits).collect()]
+    for limit in (70, 500, 4000):
+        want, todo = [], [("", hashed)]
+        while todo:
+            shard, held = todo.pop()
+            size = sum(n for _, n, _ in held)
+            if size <= limit or len({b for *_, b in held}) == 1:
+                # Rows that cannot be parted may be split off further before they are left alone.
+                want += [(i, n, shard if size <= limit else None) for i, n, _ in held]
+                continue
+            todo += [(shard + bit, [r for r in held if r[2][len(shard)] == bit]) for bit in "01"]
+        got = [(r["doc_id"], r["n_bytes"], r["shard"] if r["shard_bytes"] <= limit else None)
+               for r in assign_shards(docs, limit).collect()]
+        assert sorted(map(str, got)) == sorted(map(str, want))
+
+
 def test_all_rows_are_written_to_their_shard_once(spark, scratch_dir):
     rows = [(None if i % 3 == 0 else i % 40, f"text {i} " * (i % 9)) for i in range(500)] + [(3, None), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")

@@ -188,28 +188,40 @@ def nearest_neighbours(embeddings: DataFrame, is_query, k: int = 10, recall: flo
                     [batch.column("id").take(same), batch.column("vector").take(same),
                      pa.array(order, pa.int32())], ["id", "vector", "leaf"])
 
-    # Leaves and query lists of any size meet in blocks.
-    queries = indexed.filter("query").select("id", "vector")
-    query_blocks = max(1, -(-queries.count() // block_rows))
+    # A leaf of any size is held in blocks, each row once; its queries stream past every block.
     sizes = indexed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-    asked = (queries.mapInArrow(walk, "id bigint, vector array<double>, leaf int").join(sizes, "leaf")
-                    .select("id", "vector", "leaf", F.pmod(F.xxhash64("id"), F.lit(query_blocks).cast("long")).alias("query_block"),
-                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    held = (indexed.join(sizes, "leaf")
-                   .select("id", "vector", "leaf",
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("query_block"),
-                           F.pmod(F.xxhash64("id"), F.col("blocks").cast("long")).cast("int").alias("block")))
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [[np.empty(0, np.int64)] * 2 + [np.empty(0)]]
-        if len(left) and len(right):
-            query_ids, ids = left.column("id").to_numpy(), right.column("id").to_numpy()
-            for q, at, score in nearest_in_block(matrix(left.column("vector").combine_chunks()), query_ids,
-                                                 matrix(right.column("vector").combine_chunks()), ids, k):
-                found.append([np.full(len(at), query_ids[q]), ids[at], score])
-        return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found)))))
-
-    key = ["leaf", "query_block", "block"]
-    found = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(
-        search, "query_id bigint, id bigint, score double")
+    held = indexed.join(sizes, "leaf").select(
+        "id", "vector", "leaf", F.pmod(F.xxhash64("id"), F.col("blocks").cast("long")).cast("int").alias("block"),
+        F.lit(False).alias("asks"))
+    asked = (indexed.filter("query").select("id", "vector").mapInArrow(walk, "id bigint, vector array<double>, leaf int")
+                    .join(sizes, "leaf").select("id", "vector", "leaf", F.explode(F.sequence(
+                        F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks")))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, ids, x = None, [], []
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)
+                             for c in ("leaf", "block", "asks")], axis=1)
+            starts = np.concatenate([[0], np.nonzero((keys[1:] != keys[:-1]).any(1))[0] + 1, [len(keys)]])
+            for i, j in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                if place != tuple(keys[i, :2]):
+                    place, ids, x = tuple(keys[i, :2]), [], []
+                part_ids = batch.column("id").slice(i, j - i).to_numpy()
+                part = matrix(batch.column("vector").slice(i, j - i))
+                if not keys[i, 2]:
+                    ids.append(part_ids)
+                    x.append(part)
+                    continue
+                ids, x = [np.concatenate(ids)], [np.concatenate(x)]
+                found = [(np.full(len(at), part_ids[q]), ids[0][at], score)
+                         for q, at, score in nearest_in_block(part, part_ids, x[0], ids[0], k)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                                     ["query_id", "id", "score"])
+
+    key = ["leaf", "block"]
+    found = (held.union(asked).repartition(*key).sortWithinPartitions(*key, "asks")
+                 .mapInArrow(search, "query_id bigint, id bigint, score double"))
     return _top(found, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
