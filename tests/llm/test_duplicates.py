@@ -104,3 +104,39 @@ def test_later_passages_go(spark):
     assert got == sorted([(1, passage, 0), (1, passage, 0), (2, "own\nend", 5), (3, rows[2][1], 0), (4, None, 0),
                           (5, "", 0), (None, "x\ny\nz", 0), (6, "more", 3), (7, "a\nb\nc", 3)], key=str)
     assert remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_vectors_of_many_cells_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(20, 6))
+    x = centres[rng.integers(0, 20, 900)] + rng.normal(size=(900, 6)) * rng.choice([0.1, 0.3, 1.0], (900, 1))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    np.fill_diagonal(near, False)
+    want = components(range(900), [(int(a), int(b)) for a, b in zip(*np.nonzero(near))])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                               "vec_id bigint, embedding array<double>, label int")
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(df, 0.93, 30).collect()}
+    assert [got[i]["n_links"] for i in range(900)] == near.sum(1).tolist()
+    assert {i: got[i]["component_id"] for i in range(900)} == want
+
+
+def test_cut_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+    lines = ["a", "b", " b", "c\t", "", "  "]
+    docs = [(i, "\n".join(rng.choices(lines, k=rng.randrange(25))), "own") for i in rng.sample(range(900), 80)]
+    seen, want = set(), {}
+    for name, text, _ in sorted(docs):
+        parts = text.split("\n")
+        filled = [(at, part.strip()) for at, part in enumerate(parts) if part.strip()]
+        cut = set()
+        for i in range(len(filled) - 2):
+            window = tuple(part for _, part in filled[i:i + 3])
+            if window in seen:
+                cut |= set(range(filled[i][0], filled[i + 2][0] + 1))
+            seen.add(window)
+        want[name] = ("\n".join(part for at, part in enumerate(parts) if at not in cut), len(cut), "own")
+    for extra in ("_lines", "_covered", "text_key", "cut_lines"):
+        df = spark.createDataFrame(docs, f"doc_id int, text string, {extra} string")
+        got = {r["doc_id"]: (r["text"], r["removed_lines"], r[extra]) for r in remove_repeated_lines(df).collect()}
+        assert got == want

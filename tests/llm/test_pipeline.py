@@ -29,6 +29,17 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch_dir):
     assert len(kept[3]) > 30 and kept[4] == kept[3]
 
 
+def test_extra_columns_keep_their_names_and_values(spark, scratch_dir):
+    rng = random.Random(12)
+    extra = ["copies", "copy", "row_key", "_lines", "score", "rejected", "lang_pred", "removed_lines", "text_key", "weight"]
+    rows = [(i, " ".join(rng.choices(["tree", "house", "river", "stone", "cloud"], k=30)), "en", "s", 1, *["own"] * len(extra))
+            for i in range(12)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {name} string" for name in extra))
+    for _, stage in STAGES[:4]:
+        got = stage(spark, docs, scratch_dir)
+        assert got.columns == docs.columns and {tuple(r)[5:] for r in got.collect()} == {("own",) * len(extra)}
+
+
 def test_stages_on_an_empty_table(spark, scratch_dir):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in STAGES:

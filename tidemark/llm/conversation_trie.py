@@ -125,8 +125,8 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     if conversations is not None:
         silent = conversations.select(F.col(conversation_col).alias("id")).distinct().join(
             last.select(F.col("id").alias("spoke")), F.col("id").eqNullSafe(F.col("spoke")), "left_anti")
-        top = nodes.filter("depth = 0").select("node")  # a single row
-        last = last.union(silent.join(F.broadcast(top), F.lit(True)).select("id", "node"))
+        top = nodes.filter("depth = 0").first()
+        last = last.union(silent.select("id", F.lit(top["node"] if top else None).cast("long").alias("node")))
     return whole, last
 
 

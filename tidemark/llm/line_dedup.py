@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _unused(df: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``df`` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+from tidemark.llm.tables import unused_name
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, id_col: str = "doc_id",
@@ -31,7 +25,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, id_col: str =
     they are.  Rows that agree in id and text are one document: repeats of a
     row are treated alike.  A null id comes before all others.
     """
-    key = _unused(docs, "_text_key")
+    key, cut, gone = (unused_name(docs, name) for name in ("text_key", "cut_lines", "gone_lines"))
     keyed = docs.withColumn(key, F.xxhash64(F.col(text_col)))
     lines = keyed.select(F.col(id_col).alias("id"), F.col(key).alias("key"),
                          F.transform(F.split(text_col, "\n"), lambda line, i: F.struct(
@@ -62,11 +56,11 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, id_col: str =
                         & (keyed[key] == covered["_covered_key"]), "left")
     split = F.split(keyed[text_col], "\n")
     hit = joined.select(*[keyed[c] for c in docs.columns if c.lower() != removed_col.lower()],
-                        F.when(covered["_covered"].isNotNull(), split).alias("_lines"),
-                        covered["_covered"])
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
+                        F.when(covered["_covered"].isNotNull(), split).alias(cut),
+                        covered["_covered"].alias(gone))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), F.col(gone))
+    text = F.when(F.col(cut).isNull(), F.col(text_col)).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))
     return hit.select(*[text.alias(c) if c.lower() == text_col.lower() else F.col(c)
                         for c in docs.columns if c.lower() != removed_col.lower()],
-                      F.coalesce(F.array_size("_covered"), F.lit(0)).alias(removed_col))
+                      F.coalesce(F.array_size(gone), F.lit(0)).alias(removed_col))

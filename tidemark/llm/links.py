@@ -50,16 +50,17 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def spanning_links(n: int, similar: Callable[[int, int], np.ndarray],
-                   cells: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
+                   cells: int = 1 << 22, rows: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Links (position, smallest position of its group) of ``n`` items.
 
     ``similar(i, j)`` returns the boolean matrix of rows i..j against all n
-    items; at most ``cells`` entries are asked for at a time.
+    items; at most ``cells`` entries are asked for at a time.  With ``rows``,
+    only so many first items are compared with all.
     """
-    labels = np.arange(n)
+    labels, rows = np.arange(n), n if rows is None else rows
     step = max(1, cells // max(1, n))
-    for i in range(0, n, step):
-        j = min(n, i + step)
+    for i in range(0, rows, step):
+        j = min(rows, i + step)
         new = similar(i, j) & (labels[i:j, None] != labels[None, :])
         a, b = np.nonzero(new)
         merge_labels(labels, a + i, b)
