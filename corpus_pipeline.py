@@ -15,18 +15,19 @@ from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import cycled_weights, mix_sources
 from tidemark.llm.packing import pack_texts
 from tidemark.llm.simhash_dedup import near_duplicate_groups
-from tidemark.llm.tables import read_text_table, stored
+from tidemark.llm.tables import read_text_table, stored, unused_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the table labels; the rest are rejected."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.filter(~F.col("rejected")).select(docs.columns)
+    names = tuple(unused_name(docs, name) for name in ("lang_pred", "score", "rejected"))
+    found = identify_languages(docs, fit_languages(docs), names=names)
+    return found.filter(~F.col(names[2])).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of three or more lines that an earlier one has."""
-    cut = remove_repeated_lines(docs)
+    cut = remove_repeated_lines(docs, removed_col=unused_name(docs, "removed_lines"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -41,18 +42,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     A repeated row is kept once.  Documents without an id stay only if no
     document with an id is in their group.
     """
-    keyed = docs.withColumn("row_key", row_key())
-    groups = near_duplicate_groups(keyed, shingle_words=4, radius=4, id_col="row_key")
-    first = groups.filter(F.col("row_key") == F.col("component_id")).select("row_key").distinct()
-    return keyed.join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    key = unused_name(docs, "row_key")
+    keyed = docs.withColumn(key, row_key())
+    groups = near_duplicate_groups(keyed, shingle_words=4, radius=4, id_col=key)
+    first = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(first, key).dropDuplicates([key]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    keyed = docs.withColumn("row_key", row_key())
-    mix = mix_sources(keyed, cycled_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, id_col="row_key")
-    taken = keyed.join(mix.filter("copies > 0").select("row_key", "copies").distinct(), "row_key")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    key, copies, copy = (unused_name(docs, name) for name in ("row_key", "copies", "copy"))
+    keyed = docs.withColumn(key, row_key())
+    mix = mix_sources(keyed, cycled_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, id_col=key)
+    taken = keyed.join(mix.filter("copies > 0").select(key, F.col("copies").alias(copies)).distinct(), key)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
