@@ -10,7 +10,7 @@ REPORTS = [
     "cohort_retention", "top_search_terms", "top_pages", "product_conversion",
     "cart_abandonment", "ab_test_conversion", "hourly_error_rate", "scripted_accounts",
     "ingest_delay_profile", "revenue_by_referrer", "sliding_active_users", "parse_event_props",
-    "view_to_order_attribution", "search_effectiveness",
+    "view_to_order_attribution", "search_effectiveness", "checkout_journeys",
 ]
 
 

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch job by name: public functions taking (spark, base) in the job modules."""
-    from tidemark.plans import clickstream, graphs, ingest, models, sales, stock
+    from tidemark.plans import clickstream, graphs, ingest, models, reach, revenue, sales, stock
     from tidemark.streaming import jobs as streams
+    from tidemark.streaming import reminders
 
     found: dict[str, Callable[..., DataFrame]] = {}
-    for module in (sales, clickstream, stock, ingest, graphs, models, streams):
+    for module in (sales, clickstream, stock, ingest, graphs, models, revenue, reach, streams, reminders):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
@@ -41,6 +42,7 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
 def stream_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Streaming jobs that take explicit source, output and checkpoint locations."""
     from tidemark.streaming import jobs as streams
+    from tidemark.streaming import reminders
 
     return {
         "hourly_event_counts": streams.run_hourly_event_counts,
@@ -49,6 +51,7 @@ def stream_jobs() -> dict[str, Callable[..., DataFrame]]:
         "purchase_revenue": streams.run_purchase_revenue,
         "cart_to_purchase": streams.run_cart_to_purchase,
         "sessions": streams.run_session_stream,
+        "cart_reminders": reminders.run_cart_reminders,
     }
 
 

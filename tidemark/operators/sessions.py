@@ -10,7 +10,7 @@ of events, so no task ever holds more than one bucket of one key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -117,3 +117,26 @@ def session_rollup(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
                  .select(key, F.timestamp_micros("_start").alias("session_start"),
                          F.timestamp_micros("_end").alias("session_end"), "n_events",
                          *measures.keys()))
+
+
+def carry_forward(df: DataFrame, key: str, ts: str, tiebreak: str, values: dict[str, Column],
+                  bucket_seconds: int = 3600) -> DataFrame:
+    """Add, for each name in ``values``, the latest non-null value of ``key`` at or before the row.
+
+    Rows are ordered by (ts, tiebreak).  As in :func:`sessionize`, windows run
+    per (key, time bucket), and what a bucket leaves behind travels through a
+    summary of one row per bucket.
+    """
+    x = df.withColumn("_b", F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+    x = x.withColumns({f"_v_{name}": value for name, value in values.items()})
+    so_far = Window.partitionBy(key, "_b").orderBy(ts, tiebreak).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    order = F.struct(ts, tiebreak)
+    left = x.groupBy(key, "_b").agg(*[
+        F.max_by(f"_v_{name}", F.when(F.col(f"_v_{name}").isNotNull(), order)).alias(name) for name in values])
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    left = left.select(key, "_b", *[F.last(name, ignorenulls=True).over(earlier).alias(f"_c_{name}") for name in values])
+    x = x.withColumns({f"_v_{name}": F.last(f"_v_{name}", ignorenulls=True).over(so_far) for name in values})
+    return x.join(left, [key, "_b"]).withColumns({
+        name: F.coalesce(f"_v_{name}", f"_c_{name}") for name in values}).drop(
+        "_b", *[f"_{kind}_{name}" for name in values for kind in "vc"])

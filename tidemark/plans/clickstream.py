@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (json_object, nfc, norm_lower, raw_search_term, safe_ratio,
                                         seconds_between, url_path, utc_date, variant_field)
+from tidemark.operators.graph import with_previous
 from tidemark.operators.quantiles import nearest_rank
 from tidemark.operators.ranking import top_k
-from tidemark.operators.sessions import session_rollup
+from tidemark.operators.sessions import carry_forward, session_rollup
 from tidemark.plans.common import clean_events, orders_by_id
 from tidemark.sources.tables import ShopTables
 
@@ -415,3 +416,28 @@ def search_effectiveness(spark: SparkSession, base: str) -> DataFrame:
                                         *[F.count_if(flag).alias(name) for name, flag in counts.items()])
     return (per_raw.withColumn("term", nfc(F.col("_raw"))).groupBy("term")
                    .agg(*[F.sum(name).alias(name) for name in ("n_searches", *counts)]))
+
+
+def checkout_journeys(spark: SparkSession, base: str, pause_minutes: int = 30) -> DataFrame:
+    """Each checkout from its first cart add to purchase or abandonment, with the errors on the way.
+
+    A shopper's events are cut behind every purchase and before every event
+    that follows a long pause; a part with a cart add is a checkout from that
+    add on.  Every event learns the start of its part and the latest cart add from
+    the hours before it, so a busy shopper's events are spread over many tasks.
+    """
+    t = ShopTables(spark, base)
+    events = clean_events(t.web_events.select("event_id", "user_id", "event_type", "event_ts", "ingest_ts"))
+    order = ("user_id", "event_ts", "event_id")
+    steps = with_previous(events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()), *order, ["event_type"])
+    here, kind = F.struct("event_ts", "event_id"), F.col("event_type")
+    starts = (F.col("prev_event_ts").isNull() | (F.col("prev_event_type") == "purchase")
+              | (seconds_between("event_ts", "prev_event_ts") > 60 * pause_minutes))
+    told = carry_forward(steps.select(*order, "event_type", F.coalesce(starts, F.lit(False)).alias("starts")), *order, {
+        "part": F.when(F.col("starts"), here), "added": F.when(kind == "add_to_cart", here)})
+    return (told.filter(F.col("added") >= F.col("part")).groupBy("user_id", "part")
+                .agg(F.min(here).alias("first"), F.max("event_ts").alias("end_ts"),
+                     F.count_if(kind == "error").alias("n_errors"),
+                     (F.count_if(kind == "purchase") > 0).alias("bought"))
+                .select(F.col("first.event_id").alias("start_event_id"), "user_id",
+                        F.col("first.event_ts").alias("start_ts"), "end_ts", "n_errors", "bought"))

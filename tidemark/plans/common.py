@@ -28,17 +28,17 @@ def orders_by_id(orders: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
 
 
 def counted_lines(orders: DataFrame, lines: DataFrame,
-                  order_cols: Sequence[str] = ()) -> DataFrame:
+                  order_cols: Sequence[str] = (), line_cols: Sequence[str] = ()) -> DataFrame:
     """Order lines that count as sales, with their exact ``revenue``.
 
     A line counts if its order exists, its quantity is positive and its unit
     price is known; repeated rows count once.  ``order_cols`` are carried over
-    from the order.  Lines are deduplicated after the join: the join output
+    from the order, ``line_cols`` from the line.  Lines are deduplicated after the join: the join output
     is already hash-partitioned by order_id, which satisfies the dedupe's
     distribution, so the dedupe is a local, shuffle-free step.
     """
     sold = (lines.select("order_id", "line_no", "product_id", "quantity",
-                         "unit_price", "discount")
+                         "unit_price", "discount", *line_cols)
                  .filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull()))
     return (sold.join(orders_by_id(orders, order_cols), "order_id")
                 .dropDuplicates(["order_id", "line_no"])

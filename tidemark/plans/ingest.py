@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import (EVENT_TYPES, ORDER_STATUSES, json_object, month_start,
-                                        norm_lower, url_path, utc_date)
+                                        norm_lower, strip_ws, url_path, utc_date)
 from tidemark.operators.dedupe import latest_per_key
 from tidemark.plans.common import (clean_events, counted_lines, current_shoppers, orders_by_id,
                                    small_dimension, unambiguous_orders)
@@ -100,8 +100,8 @@ def ingest_products(spark: SparkSession, base: str, out: str | None = None) -> D
     t = ShopTables(spark, base)
     out = _out(spark, out, "ingest_products")
     products = t.products.select(
-        "product_id", "sku", F.trim("product_name").alias("product_name"),
-        F.trim("brand").alias("brand"),
+        "product_id", "sku", strip_ws("product_name").alias("product_name"),
+        strip_ws("brand").alias("brand"),
         F.coalesce("category", F.lit("unknown")).alias("category"),
         "list_price", "launched_on", "is_active")
     _save(products.filter(~(F.col("list_price") > 0)), f"{out}/price_report")

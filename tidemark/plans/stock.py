@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_ratio, utc_date
-from tidemark.plans.common import orders_by_id
+from tidemark.operators.sessions import sessionize
+from tidemark.plans.common import clean_events, orders_by_id
 from tidemark.sources.tables import ShopTables
 
 
@@ -71,3 +72,48 @@ def stock_cover(spark: SparkSession, base: str, days: int = 28) -> DataFrame:
                   .select("product_id", F.col("_s.snapshot_date").alias("stock_date"), level.alias("stock_units"),
                           F.coalesce("_daily", F.lit(0.0)).alias("daily_units"))
                   .withColumn("days_left", safe_ratio(F.col("stock_units"), F.col("daily_units"))))
+
+
+def stock_outs(snapshots: DataFrame) -> DataFrame:
+    """(product_id, out_from, out_until): runs of days at or below zero without a day above between them.
+
+    Days that were not counted belong to the run around them.
+    """
+    days = snapshots.filter(F.col("stock_units").isNotNull()).groupBy("product_id", "snapshot_date").agg(
+        F.max("stock_units").alias("stock_units"))
+    refills = F.count_if(F.col("stock_units") > 0).over(Window.partitionBy("product_id").orderBy("snapshot_date"))
+    return (days.withColumn("_run", refills).filter(F.col("stock_units") <= 0).groupBy("product_id", "_run")
+                .agg(F.min("snapshot_date").alias("out_from"), F.max("snapshot_date").alias("out_until")).drop("_run"))
+
+
+def stockout_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Visits that met a product out of stock, and what they bought after looking at it.
+
+    Stock-outs are spread over their days, so that a page view finds its
+    stock-out by product and day; a visit that meets one on two days is merged again.
+    What a visit bought later is read off the last purchases of its two latest
+    products, whatever the number of purchases.
+    """
+    t = ShopTables(spark, base)
+    events = clean_events(t.web_events.select("event_id", "device_id", "event_type", "event_ts", "ingest_ts", "product_id"))
+    visit = ["device_id", "session_start"]
+    seen = (sessionize(events, "device_id", "event_ts")
+            .filter(F.col("event_type").isin("page_view", "purchase") & F.col("product_id").isNotNull())
+            .groupBy(*visit, "product_id", "event_type", utc_date("event_ts").alias("day"))
+            .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")).checkpoint())
+    out_days = stock_outs(t.inventory_snapshots).withColumn("day", F.explode(F.sequence("out_from", "out_until")))
+    met = (seen.filter("event_type = 'page_view'").join(out_days, ["product_id", "day"])
+               .groupBy("product_id", "out_from", "out_until", *visit).agg(F.min("first_ts").alias("met_ts")))
+
+    bought = seen.filter("event_type = 'purchase'").groupBy(*visit, "product_id").agg(F.max("last_ts").alias("bought_ts"))
+    place = F.row_number().over(Window.partitionBy(*visit).orderBy(F.desc("bought_ts"), "product_id"))
+    latest = (bought.withColumn("_place", place).filter("_place <= 2").groupBy(*visit)
+                    .agg(F.max(F.when(F.col("_place") == 1, F.col("product_id"))).alias("_latest"),
+                         F.max("bought_ts").alias("_latest_ts"),
+                         F.max(F.when(F.col("_place") == 2, F.col("bought_ts"))).alias("_next_ts")))
+    other_ts = F.when(F.col("_latest") != F.col("product_id"), F.col("_latest_ts")).otherwise(F.col("_next_ts"))
+    return (met.join(bought, [*visit, "product_id"], "left").join(latest, visit, "left")
+               .groupBy("product_id", "out_from", "out_until")
+               .agg(F.count(F.lit(1)).alias("n_sessions"),
+                    F.count_if(F.col("bought_ts") > F.col("met_ts")).alias("n_bought_same"),
+                    F.count_if(other_ts > F.col("met_ts")).alias("n_bought_other")))
