@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date
 from tidemark.plans import ingest
-from tidemark.sources.tables import ShopTables
+from tidemark.sources.tables import SCHEMAS, ShopTables
 
 
 def test_orders_rerun_gives_same_rows_and_reasons(spark, sf001, scratch_dir):
@@ -139,3 +139,32 @@ def test_shared_events_carry_keyed_tokens_only(spark, sf0001, scratch_dir):
             assert "?" not in r["path"] and "#" not in r["path"]
     assert set(got.columns) == {"event_id", "user_token", "device_token", "event_type", "event_ts", "path",
                                 "product_id", "value"}
+
+
+def test_two_deliveries_on_one_day_lose_nothing_and_rewrite_nothing(spark, scratch_dir):
+    import os
+
+    # Made-up versions: the second delivery has later ones of the same day, a late one of an earlier day and a new shopper.
+    def versions(*rows):
+        return spark.createDataFrame([(i, f"{i}@x", at) for i, at in rows], "shopper_id bigint, email string, at string").select(
+            "shopper_id", "email", *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["shoppers"].fields[2:-1]],
+            F.col("at").cast("timestamp").alias("updated_ts"))
+
+    first = versions((1, "2025-03-01 08:00:00"), (2, "2025-03-02 08:00:00"), (3, "2025-03-02 09:00:00"))
+    second = versions((1, "2025-03-01 12:00:00"), (2, "2025-03-02 18:00:00"), (3, "2025-03-01 07:00:00"), (4, "2025-03-02 10:00:00"))
+    ingest.apply_updates(spark, f"{scratch_dir}/current", first)
+    got = ingest.apply_updates(spark, f"{scratch_dir}/current", first.unionByName(second))
+    latest = {r["shopper_id"]: str(r["updated_ts"])[5:13] for r in got.collect()}
+    assert latest == {1: "03-01 12", 2: "03-02 18", 3: "03-02 09", 4: "03-02 10"}
+
+    target = f"{scratch_dir}/history"
+    ingest.store_history(spark, target, first)
+    stored = {f: os.stat(f"{target}/rows/load=1/{f}").st_mtime_ns for f in os.listdir(f"{target}/rows/load=1")}
+    history = ingest.store_history(spark, target, first.unionByName(second))
+    whole = ingest.build_history(first.unionByName(second))
+    assert history.exceptAll(whole).count() == 0 and history.count() == 7
+    assert stored == {f: os.stat(f"{target}/rows/load=1/{f}").st_mtime_ns for f in os.listdir(f"{target}/rows/load=1")}
+    # The late version of shopper 3 leaves that shopper's stored row as it is.
+    assert spark.read.parquet(f"{target}/rows/load=2").count() == 6
+    ingest.store_history(spark, target, second)
+    assert not os.path.exists(f"{target}/rows/load=3")

@@ -322,27 +322,36 @@ def upsert_shopper_updates(spark: SparkSession, base: str, out: str | None = Non
                            through: dt.date | None = None) -> DataFrame:
     """Apply the versioned extract day by day (UTC date of updated_ts) as upserts.
 
-    The state record keeps the last applied date; a run applies every later
-    date up to ``through`` (all pending dates by default).  A daily run merges
-    its one date.  After a pause, the pending dates are merged in one pass,
-    which equals one merge per date because the newest version always wins.
-    The log in ``_log`` has a row for every date either way (``daily_changes``).
+    A run applies every version that is newer than its shopper's row in the
+    table, up to the date ``through`` (all by default), so versions that arrive
+    late for a date already applied are not lost.  The state record keeps the
+    last applied date.  A daily run merges its one date.  After a pause, the pending
+    dates are merged in one pass, which equals one merge per date because the
+    newest version always wins.  The log in ``_log`` has a row for every date
+    either way (``daily_changes``).
     """
     t = ShopTables(spark, base)
-    target = _out(spark, out, "upsert_shopper_updates")
+    return apply_updates(spark, _out(spark, out, "upsert_shopper_updates"), t.shoppers, through)
+
+
+def apply_updates(spark: SparkSession, target: str, extract: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """Apply the pending versions of ``extract`` to the table at ``target``; see :func:`upsert_shopper_updates`."""
     state = _read_state(spark, target)
     day = utc_date("updated_ts")
-    pending = t.shoppers
-    if state and state.get("last_applied_date"):
-        pending = pending.filter(day > F.lit(state["last_applied_date"]).cast("date"))
+    pending, current = extract, read_current_table(spark, target)
     if through is not None:
         pending = pending.filter(day <= F.lit(through.isoformat()).cast("date"))
+    if current is not None:
+        held = current.select("shopper_id", F.col("updated_ts").alias("_held_ts"))
+        pending = pending.join(held, "shopper_id", "left").filter(
+            F.col("_held_ts").isNull() | (F.col("updated_ts") > F.col("_held_ts"))).drop("_held_ts")
     last = pending.agg(F.max(day).alias("d")).collect()[0]["d"]
-    current = read_current_table(spark, target)
     if last is None:
         if current is not None:
             return current.select(*SHOPPER_COLUMNS)
         return spark.createDataFrame([], SCHEMAS["shoppers"])
+    if state and state.get("last_applied_date"):
+        last = max(last, dt.date.fromisoformat(state["last_applied_date"]))
     # Written before the commit and under its number, so a run that fails here is simply repeated.
     _save(daily_changes(current, pending), f"{target}/_log/v{state['version'] + 1 if state else 1}")
     return upsert_shoppers(spark, target, pending, last,
@@ -355,20 +364,40 @@ def shopper_history_scd2(spark: SparkSession, base: str, out: str | None = None)
     return store_history(spark, _out(spark, out, "shopper_history_scd2"), t.shoppers)
 
 
+HISTORY_SCHEMA = T.StructType([
+    *[f for f in SCHEMAS["shoppers"].fields if f.name != "updated_ts"], T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()), T.StructField("is_current", T.BooleanType())])
+
+
+def read_history(spark: SparkSession, target: str) -> DataFrame:
+    """The committed history at ``target``: the newest row of each shopper's version."""
+    state = _read_state(spark, target)
+    key = ["shopper_id", "valid_from"]
+    rows = read_output(spark, f"{target}/rows", T.StructType([*HISTORY_SCHEMA.fields, T.StructField("load", T.LongType())]))
+    others = [c for c in HISTORY_SCHEMA.fieldNames() if c not in key]
+    return (rows.filter(F.col("load") <= (state["version"] if state else 0)).groupBy(*key)
+                .agg(F.max_by(F.struct(*others), "load").alias("_now")).select(*key, "_now.*")
+                .select(*HISTORY_SCHEMA.fieldNames()))
+
+
 def store_history(spark: SparkSession, target: str, versions: DataFrame) -> DataFrame:
     """Add shopper versions to the history table at ``target`` and return it.
 
-    Versions may come in any order and repeatedly.  The new history is a
-    folder of its own and becomes current with its commit record.
+    Versions may come in any order and repeatedly.  A load writes only new rows
+    and those whose validity they change, such as the row that was current, to a
+    folder of its own; stored rows are never rewritten.  The load counts once
+    its commit record is there.
     """
     state = _read_state(spark, target)
-    number = state["version"] + 1 if state else 1
-    history = build_history(versions)
-    if state:
-        history = extend_history(spark.read.parquet(f"{target}/v{state['version']}"), versions)
-    _save(history, f"{target}/v{number}")
+    if not state:
+        number, changes = 1, build_history(versions)
+    else:
+        number, changes = state["version"] + 1, history_changes(read_history(spark, target), versions).checkpoint()
+        if changes.isEmpty():
+            return read_history(spark, target)
+    _save(changes, f"{target}/rows/load={number}")
     _write_state(spark, target, number, None)
-    return spark.read.parquet(f"{target}/v{number}")
+    return read_history(spark, target)
 
 
 def build_history(versions: DataFrame) -> DataFrame:
@@ -381,18 +410,24 @@ def build_history(versions: DataFrame) -> DataFrame:
                     nxt.isNull().alias("is_current"))
 
 
-def extend_history(history: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Add new versions to a history; the result equals one built from all versions at once.
+def history_changes(history: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """Rows that new versions add to a history, and those that get another validity.
 
-    Only shoppers with a version not yet known get new intervals, as a late
-    version may fall between older ones.  All others keep their rows.
+    Only shoppers with a version not yet known are looked at, as a late
+    version may fall between older ones.
     """
     known = history.select("shopper_id", F.col("valid_from").alias("updated_ts"))
     fresh = new_versions.select(*SHOPPER_COLUMNS).join(known, ["shopper_id", "updated_ts"], "left_anti")
-    changed = fresh.select("shopper_id").distinct()
-    earlier = history.join(changed, "shopper_id", "left_semi").withColumnRenamed("valid_from", "updated_ts")
-    return history.join(changed, "shopper_id", "left_anti").unionByName(
-        build_history(earlier.select(*SHOPPER_COLUMNS).unionByName(fresh)))
+    earlier = history.join(fresh.select("shopper_id").distinct(), "shopper_id", "left_semi")
+    return build_history(earlier.withColumnRenamed("valid_from", "updated_ts").select(*SHOPPER_COLUMNS)
+                         .unionByName(fresh)).subtract(earlier.select(*HISTORY_SCHEMA.fieldNames()))
+
+
+def extend_history(history: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """Add new versions to a history; the result equals one built from all versions at once."""
+    changes = history_changes(history, new_versions)
+    return history.join(changes.select("shopper_id", "valid_from"), ["shopper_id", "valid_from"], "left_anti").select(
+        *HISTORY_SCHEMA.fieldNames()).unionByName(changes)
 
 
 def orders_with_shopper_as_of(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -479,12 +514,12 @@ def events_by_day_backfill(spark: SparkSession, base: str, out: str | None = Non
     else:
         touched = small_dimension(
             arrived.select(utc_date("event_ts").alias("event_date")).distinct().checkpoint())
-        # Every delivery of any event with a copy on a touched day; the earliest copy decides its day.
-        ids = (raw.withColumn("event_date", utc_date("event_ts"))
-                  .join(touched, "event_date", "left_semi").select("event_id").distinct())
-        events = (clean_events(raw.join(ids, "event_id", "left_semi"))
-                  .withColumn("event_date", utc_date("event_ts"))
-                  .join(touched, "event_date", "left_semi"))
+        # Copies of an event share its event_ts, so only the touched days' deliveries are read.
+        first, last = touched.agg(F.min("event_date"), F.max("event_date")).first()
+        first, last = (F.lit(d).cast("date") for d in (first, last))
+        span = raw.filter((F.col("event_ts") >= first.cast("timestamp"))
+                          & (F.col("event_ts") < F.date_add(last, 1).cast("timestamp")))
+        events = clean_events(span.withColumn("event_date", utc_date("event_ts")).join(touched, "event_date", "left_semi"))
     new_mark = arrived.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
     if new_mark is not None:
         (events.select(*EVENT_COLUMNS, "event_date").hint("rebalance", "event_date").write.mode("overwrite")

@@ -19,7 +19,7 @@ from tidemark.functions.columns import norm_lower
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_output
 from tidemark.streaming.jobs import (_await, _start, _table_source, batch_partition_sink, default_state_partitions,
-                                     read_stream)
+                                     open_aggregation_state, read_stream)
 
 HOUR = 3_600_000_000  # in microseconds, as all times here
 QUIET = 2 * HOUR
@@ -109,14 +109,13 @@ def _as_reminders(raw: DataFrame) -> DataFrame:
                       F.timestamp_micros("due_us").alias("reminder_ts"), "product_ids")
 
 
-def open_carts(spark: SparkSession, checkpoint: str) -> DataFrame:
+def open_carts(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """Reminders of the carts that the stream's state still holds, as if no event followed."""
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    carts = operators.filter(F.col("operatorName").contains("GroupsWithState") | F.col("operatorName").contains(
-        "GroupsInPandasWithState")).agg(F.max("operatorId")).first()[0]
-    state = (spark.read.format("statestore").option("operatorId", carts).load(checkpoint)
-                  .select(F.col("key.*"), F.col("value.*")))
-    held = state.select("user_id", F.col("groupState.*")) if "groupState" in state.columns else state
+    held = open_aggregation_state(spark, checkpoint, "applyInPandasWithState")
+    if held is None:
+        return None
+    if "groupState" in held.columns:
+        held = held.select("user_id", "groupState.*")
 
     def finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -143,8 +142,9 @@ def run_cart_reminders(spark: SparkSession, source: str, out: str, checkpoint: s
                    .foreachBatch(batch_partition_sink(f"{out}/reminders", lambda batch, _: _as_reminders(batch)))
                    .option("checkpointLocation", checkpoint).trigger(availableNow=True), spark, state_partitions)
     _await(query)
-    if close_at_end and query.lastProgress is not None:
-        open_carts(spark, checkpoint).write.mode("overwrite").parquet(f"{out}/reminders/batch_id=-1")
+    rest = open_carts(spark, checkpoint) if close_at_end else None
+    if rest is not None:
+        rest.write.mode("overwrite").parquet(f"{out}/reminders/batch_id=-1")
     return read_output(spark, f"{out}/reminders", REMINDER_SCHEMA).select(
         "user_id", "cart_start", "reminder_ts", "product_ids")
 
