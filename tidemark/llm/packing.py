@@ -45,7 +45,7 @@ class WordEncoder:
 
     WORD_BYTES = 220  # of a cached word beside its own characters, ids included
 
-    def __init__(self, tokenizer_file: str, cache_bytes: int = 64 << 20):
+    def __init__(self, tokenizer_file: str, cache_bytes: int = 128 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -110,9 +110,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer_file: str) -> WordEncoder:
+def worker_encoder(tokenizer_file: str, cache_bytes: int = 128 << 20) -> WordEncoder:
     """One encoder per Python worker: the words that a task learned help the next one."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, cache_bytes)
 
 
 class Packer:
@@ -170,7 +170,8 @@ class Packer:
 
 def pack_texts(docs: DataFrame, tokenizer_file: str | None = None, limits: Limits = Limits(),
                end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
-               prompt_col: str | None = None, window_tokens: int = 1 << 20) -> DataFrame:
+               prompt_col: str | None = None, window_tokens: int = 1 << 20,
+               cache_bytes: int = 128 << 20) -> DataFrame:
     """Tokenise every row and pack it into sequences within ``limits``.
 
     An example is the ids of its prompt (if ``prompt_col`` is given; these bear
@@ -185,7 +186,8 @@ def pack_texts(docs: DataFrame, tokenizer_file: str | None = None, limits: Limit
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that the
     environment variable TOKENIZER_DIR names, which every executor must have.
     Examples are packed in windows of about ``window_tokens``, which bounds a
-    task's memory.
+    task's memory.  Each Python worker keeps about ``cache_bytes`` of known
+    words, also for later tasks.
     """
     source = docs.select(F.col(id_col).alias("id"),
                          (F.col(prompt_col) if prompt_col else F.lit(None)).cast("string").alias("prompt"),
@@ -195,7 +197,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str | None = None, limits: Limit
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        encoder, packer = worker_encoder(file), Packer(limits)
+        encoder, packer = worker_encoder(file, cache_bytes), Packer(limits)
         keys: list[pa.Array] = []
         coded: list[np.ndarray] = []
         loss: list[int] = []
