@@ -59,8 +59,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens, packed into sequences of 2048."""
-    return pack_texts(docs)
+    """The documents' tokens, packed into sequences of 2048.
+
+    Workers that other stages use as well keep fewer words.
+    """
+    return pack_texts(docs, cache_bytes=64 << 20)
 
 
 STAGES = [
