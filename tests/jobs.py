@@ -1,6 +1,7 @@
 """Lookup of job functions by name for the tests."""
 
-from tidemark.plans import clickstream, graphs, ingest, models, reach, revenue, sales, stock
+from tidemark.plans import (attribution, baskets, clickstream, graphs, ingest, models, nightly, reach, revenue, sales,
+                            shopper_base, stock)
 from tidemark.streaming import reminders
 from tidemark.streaming import jobs as streams
 
@@ -10,7 +11,8 @@ RENAMED = {"current_shoppers": ingest.current_shoppers_table}
 def job(name):
     if name in RENAMED:
         return RENAMED[name]
-    for module in (sales, clickstream, stock, ingest, graphs, models, revenue, reach, streams, reminders):
+    for module in (sales, clickstream, stock, ingest, graphs, models, revenue, reach, attribution, baskets, nightly,
+                   shopper_base, streams, reminders):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn

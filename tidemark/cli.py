@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch job by name: public functions taking (spark, base) in the job modules."""
-    from tidemark.plans import clickstream, graphs, ingest, models, reach, revenue, sales, stock
+    from tidemark.plans import (attribution, baskets, clickstream, graphs, ingest, models, nightly, reach, revenue,
+                                sales, shopper_base, stock)
     from tidemark.streaming import jobs as streams
     from tidemark.streaming import reminders
 
     found: dict[str, Callable[..., DataFrame]] = {}
-    for module in (sales, clickstream, stock, ingest, graphs, models, revenue, reach, streams, reminders):
+    for module in (sales, clickstream, stock, ingest, graphs, models, revenue, reach, attribution, baskets, nightly,
+                   shopper_base, streams, reminders):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
