@@ -1,9 +1,12 @@
 """Graph jobs against brute-force versions."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 from tests.compare import assert_same
+from tidemark.operators.graph import triangles_per_edge
 from tidemark.plans import graphs, reference_sql
+from tidemark.sources.tables import ShopTables
 
 
 def test_components_match_reference_sql(spark, sf001):
@@ -76,7 +79,6 @@ def test_coview_edges_match_plain_lag(spark, sf001):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
     from tidemark.plans.common import clean_events
-    from tidemark.sources.tables import ShopTables
 
     ev = clean_events(ShopTables(spark, sf001).web_events)
     got = graphs.coview_edges(ev)
@@ -90,3 +92,37 @@ def test_coview_edges_match_plain_lag(spark, sf001):
         F.count(F.lit(1)).alias("weight"))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_triangles_match_brute_force_with_a_hub(spark):
+    rng = random.Random(5)
+    edges = {tuple(sorted(rng.sample(range(40), 2))) for _ in range(160)} | {(v, 99) for v in range(40)}
+    near = defaultdict(set)
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    got = triangles_per_edge(spark.createDataFrame(sorted(edges), "a bigint, b bigint")).collect()
+    assert {(r["a"], r["b"]): (r["n_a"], r["n_b"], r["triangles"]) for r in got} == {
+        (a, b): (len(near[a]), len(near[b]), len(near[a] & near[b])) for a, b in edges}
+    assert len(got) == len(edges)
+
+
+def test_browsing_groups_find_planted_groups(spark):
+    # Made-up views: ten groups of eight products, a best-seller seen with all of them, and chance pairs.
+    rng = random.Random(6)
+    views = Counter()
+    for _ in range(6000):
+        group = rng.randrange(10)
+        a, b = rng.sample(range(group * 8, group * 8 + 8), 2)
+        other = rng.random()
+        views[(a, 1000) if other < 0.15 else (a, rng.randrange(80)) if other < 0.25 else (a, b)] += 1
+    rows = [(a, b, n) for (a, b), n in views.items() if a != b]
+    got = graphs.browsing_groups(spark.createDataFrame(rows, "src bigint, dst bigint, weight bigint")).collect()
+    assert {r["product_id"]: r["group_id"] for r in got} == {p: p // 8 * 8 for p in range(80)}
+
+
+def test_product_groups_list_the_catalogue_once(spark, sf001):
+    rows = graphs.product_groups(spark, sf001).collect()
+    assert len(rows) == len({r["product_id"] for r in rows}) == ShopTables(spark, sf001).products.count()
+    sizes = Counter(r["group_id"] for r in rows if r["group_id"] is not None)
+    assert all(r["n_products"] == sizes[r["group_id"]] for r in rows if r["group_id"] is not None)

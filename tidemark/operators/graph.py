@@ -67,6 +67,28 @@ def bipartite_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
                  .select(left, F.coalesce("component", left).alias("component")))
 
 
+def triangles_per_edge(edges: DataFrame) -> DataFrame:
+    """(a, b, n_a, n_b, triangles) for every edge a < b: the ends' neighbours, and how many they share.
+
+    ``edges`` holds distinct (a, b) with a < b.  Each triangle is found once,
+    from its corner with the fewest neighbours.  Seen from there, no vertex has
+    more than about the root of twice all edges left to pair, so a hub forms no pairs.
+    """
+    ends = edges.select("a", "b").union(edges.select("b", "a"))
+    degree = ends.groupBy("a").agg(F.count(F.lit(1)).alias("n_a"))
+    sized = (edges.join(degree, "a").join(degree.select(F.col("a").alias("b"), F.col("n_a").alias("n_b")), "b")
+                  .select("a", "b", "n_a", "n_b").checkpoint())
+    first, second = (F.struct(F.col(n).alias("n"), F.col(v).alias("id")) for n, v in (("n_a", "a"), ("n_b", "b")))
+    upward = sized.select(F.least(first, second)["id"].alias("low"), F.greatest(first, second).alias("high"))
+    wedges = (upward.join(upward.withColumnRenamed("high", "top"), "low").filter(F.col("high") < F.col("top"))
+                    .select("low", F.col("high")["id"].alias("mid"), F.col("top")["id"].alias("top")))
+    closed = wedges.join(upward.select(F.col("low").alias("mid"), F.col("high")["id"].alias("top")), ["mid", "top"])
+    sides = [F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+             for x, y in (("low", "mid"), ("low", "top"), ("mid", "top"))]
+    counts = closed.select(F.inline(F.array(*sides))).groupBy("a", "b").agg(F.count(F.lit(1)).alias("triangles"))
+    return sized.join(counts, ["a", "b"], "left").fillna(0, ["triangles"])
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
              damping: float = 0.85, tol: float = 1e-9, check_every: int = 4) -> DataFrame:
     """Weighted PageRank over the vertices that appear in ``edges``.
