@@ -2,7 +2,7 @@
 
 import re
 
-from tidemark.plans import clickstream, sales
+from tidemark.plans import clickstream, sales, stock
 
 
 def _plan(df) -> str:
@@ -43,3 +43,11 @@ def test_sessions_never_window_raw_events_by_user_alone(spark, sf001):
         spec = line[line.index("windowspecdefinition(user_id"):]
         assert spec.startswith("windowspecdefinition(user_id#") and (
             ", _b#" in spec.split(")")[0] or "_local#" in spec.split(")")[0]), line
+
+
+def test_daily_stock_rows_are_dealt_out_by_their_number(spark):
+    # Small in bytes, so that Spark alone would put all of them into one task.
+    days = spark.range(2000).selectExpr("id % 50 AS product_id", "id AS day")
+    dealt = stock.by_product(days, days, task_rows=100).groupBy("product_id", "day").count()
+    assert dealt.rdd.getNumPartitions() == 21
+    assert dealt.count() == 2000

@@ -11,19 +11,32 @@ from tidemark.plans.common import clean_events, orders_by_id
 from tidemark.sources.tables import ShopTables
 
 
+TASK_ROWS = 500_000  # narrow rows compress so well that tasks sized by shuffled bytes would hold millions
+
+
 def daily_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """(product_id, day, units): quantities ordered per UTC day, priced or not.
 
     A line counts if its order exists and its quantity is positive; repeated
     rows count once.  A best-seller is reduced to one row per day.
     """
+    tasks = 1 + lines.count() // TASK_ROWS
     sold = lines.select("order_id", "line_no", "product_id", "quantity").filter(F.col("quantity") > 0)
-    return (sold.join(orders_by_id(orders, ["order_ts"]), "order_id")
+    return (sold.repartition(tasks, "order_id")
+                .join(orders_by_id(orders.repartition(tasks, "order_id"), ["order_ts"]), "order_id")
                 .dropDuplicates(["order_id", "line_no"])
                 .groupBy("product_id", utc_date("order_ts").alias("day"))
                 .agg(F.sum("quantity").alias("units")))
 
 
+def by_product(days: DataFrame, snapshots: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``days`` dealt out by product, with about ``task_rows`` rows of ``snapshots`` in a task.
+
+    Counting the snapshots reads only Parquet footers.
+    """
+    return days.repartition(1 + snapshots.count() // task_rows, "product_id")
+
+
 def stockout_impact(spark: SparkSession, base: str, history: int = 28) -> DataFrame:
     """Demand lost per product and day out of stock, against its latest in-stock days.
 
@@ -36,7 +49,7 @@ def stockout_impact(spark: SparkSession, base: str, history: int = 28) -> DataFr
                                          F.lit(None).cast("bigint").alias("units"))
     sales = daily_units(t.shop_orders, t.order_lines).select(
         "product_id", "day", F.lit(None).cast("int").alias("stock_units"), "units")
-    days = (stock.unionByName(sales).repartition("product_id").groupBy("product_id", "day")
+    days = (by_product(stock.unionByName(sales), t.inventory_snapshots).groupBy("product_id", "day")
                  .agg(F.max("stock_units").alias("stock_units"),
                       F.coalesce(F.max("units"), F.lit(0)).alias("units_sold"))
                  .filter(F.col("stock_units").isNotNull())
@@ -79,8 +92,8 @@ def stock_outs(snapshots: DataFrame) -> DataFrame:
 
     Days that were not counted belong to the run around them.
     """
-    days = snapshots.filter(F.col("stock_units").isNotNull()).groupBy("product_id", "snapshot_date").agg(
-        F.max("stock_units").alias("stock_units"))
+    counted = by_product(snapshots.filter(F.col("stock_units").isNotNull()), snapshots)
+    days = counted.groupBy("product_id", "snapshot_date").agg(F.max("stock_units").alias("stock_units"))
     refills = F.count_if(F.col("stock_units") > 0).over(Window.partitionBy("product_id").orderBy("snapshot_date"))
     return (days.withColumn("_run", refills).filter(F.col("stock_units") <= 0).groupBy("product_id", "_run")
                 .agg(F.min("snapshot_date").alias("out_from"), F.max("snapshot_date").alias("out_until")).drop("_run"))
