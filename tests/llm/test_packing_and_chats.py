@@ -21,6 +21,14 @@ def test_words_encode_like_whole_texts():
     assert [x.tolist() for x in encoder.encode(texts)] == whole
 
 
+def test_letters_are_learned_once_whatever_punctuation_follows():
+    encoder = WordEncoder(TOKENIZER)
+    texts = ["Paper, paper paper. PAPER's (paper) été! été", None, "paper?! e\u0301te\u0301, É."]
+    whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in encoder.encode(texts)] == whole
+    assert [w.decode() for w in encoder.known if w.startswith((b"paper", "été".encode()))] == ["paper", "été"]
+
+
 def test_a_full_cache_forgets_rare_words_only():
     rng = np.random.default_rng(3)
     encoder = WordEncoder(TOKENIZER, cache_bytes=20_000)

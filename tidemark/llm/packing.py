@@ -13,16 +13,25 @@ and each task leaves at most one sequence partly filled.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+
+NOTHING = pa.scalar(b"", pa.large_binary())
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -41,14 +50,24 @@ class WordEncoder:
     A-Z, as lower-casing word-end vocabularies do; ids then equal those of the
     whole text.  Once the cache holds about ``cache_bytes``, the words that came up
     least since the last time are forgotten.
+
+    Most words are letters with at most some punctuation behind them.  If the
+    tokenizer codes such letters the same whatever follows, they are cached without
+    it, and new ones go straight to its model, past the costly normalising.
     """
 
     WORD_BYTES = 220  # of a cached word beside its own characters, ids included
+    # Lower-case letters that normalising keeps, up to the end or ASCII punctuation.
+    LETTERS_FIRST = r"(?s)^(?P<letters>[a-zß-öø-ÿ]+)(?P<rest>(?:[!-/:-@\[-`{-~].*)?)$"
 
     def __init__(self, tokenizer_file: str, cache_bytes: int = 128 << 20):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters_apart = self._codes_letters_apart()
         self.cache_bytes = cache_bytes
         self.known: dict[bytes, int] = {}
         self.held_bytes = 0
@@ -56,6 +75,17 @@ class WordEncoder:
         self.uses = np.zeros(1 << 16, np.int32)
         self.flat = np.zeros(1 << 18, np.int32)
 
+    def _codes_letters_apart(self) -> bool:
+        """Whether the model alone codes leading letters as the tokenizer does, whatever follows them."""
+        letters = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        heads = [letters[i:i + n] for n in (1, 2, 5) for i in range(len(letters))] + ["the", "was", "there", "été"]
+        rests = ["", *string.punctuation, "'s", "'text", "-on", "...", ".5a"]
+        words = [(head, rests[i % len(rests)]) for i, head in enumerate(heads * 2)]
+        whole = _encode_words(self.tokenizer, [head + rest for head, rest in words])
+        apart = pc.binary_join_element_wise(_encode_words(self.model, [head for head, _ in words]),
+                                            _encode_words(self.tokenizer, [rest for _, rest in words]), NOTHING)
+        return whole.equals(apart)
+
     def _forget(self) -> None:
         """Keep the words used most, at most half of the cache."""
         words, n = list(self.known), len(self.known)
@@ -71,42 +101,87 @@ class WordEncoder:
         self.known = {words[i]: place for place, i in enumerate(kept.tolist())}
         self.held_bytes = int(sizes[kept].sum())
 
-    def _learn(self, new: list[bytes]) -> None:
-        coded = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True,
-                                      add_special_tokens=False)
-        lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new))
+    def _learn(self, new: list[bytes], tokenizer: Tokenizer) -> None:
+        ends, ids = _ids_of(_encode_words(tokenizer, [word.decode() for word in new]))
         first = len(self.known)
         start, last = int(self.ends[first]), first + len(new)
         while last >= len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
             self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
-        while start + len(coded.ids) > len(self.flat):
+        while start + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
         self.known.update(zip(new, range(first, last)))
         self.held_bytes += sum(map(len, new)) + self.WORD_BYTES * len(new)
-        self.ends[first + 1:last + 1] = start + np.cumsum(lengths)
-        self.flat[start:start + len(coded.ids)] = coded.ids
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """One int32 array of ids per text."""
-        if self.held_bytes > self.cache_bytes:
-            self._forget()
-        # Special tokens are case-sensitive, so a text that may hold one keeps its case.
-        words = [(b if b"<|" in b else b.lower()).split() for b in (t.encode() for t in texts)]
-        flat_words = list(chain.from_iterable(words))
-        at = np.fromiter(map(self.known.get, flat_words, repeat(-1)), np.int64, len(flat_words))
+        self.ends[first + 1:last + 1] = start + ends[1:]
+        self.flat[start:start + len(ids)] = ids
+
+    def _look_up(self, words: pa.Array, counts: np.ndarray, tokenizer: Tokenizer) -> pa.Array:
+        """The ids of each word, as bytes; ``tokenizer`` codes those not known yet."""
+        coded = words.dictionary_encode()
+        names = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        at = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
         unknown = np.nonzero(at < 0)[0]
         if len(unknown):
-            missing = [flat_words[i] for i in unknown]
-            self._learn(list(dict.fromkeys(missing)))
-            at[unknown] = np.fromiter(map(self.known.get, missing), np.int64, len(missing))
-        np.add.at(self.uses, at, 1)
+            at[unknown] = len(self.known) + np.arange(len(unknown))
+            self._learn(names[unknown].tolist(), tokenizer)
+        self.uses[at] += np.bincount(coded.indices.to_numpy(), counts, len(at)).astype(np.int32)
         lengths = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(lengths)
         ids = self.flat[np.arange(ends[-1] if len(ends) else 0)
                         + np.repeat(self.ends[at] - (ends - lengths), lengths)]
-        per_text = np.cumsum([len(ws) for ws in words])
-        return np.split(ids, np.concatenate([[0], ends])[per_text[:-1]])
+        return _as_bytes(lengths, ids).take(coded.indices)
+
+    def encode(self, texts: list[str | None] | pa.Array) -> list[np.ndarray]:
+        """One int32 array of ids per text; a null text has none."""
+        if self.held_bytes > self.cache_bytes:
+            self._forget()
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        # Special tokens are case-sensitive, so a text that may hold one keeps its case.
+        split = pc.ascii_split_whitespace(
+            pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        coded = split.flatten().dictionary_encode()
+        words, places = coded.dictionary, coded.indices
+        counts = np.bincount(places.to_numpy(), minlength=len(words))
+        if self.letters_apart:
+            parts = pc.extract_regex(words, self.LETTERS_FIRST)
+            apart = parts.is_valid()
+            letters = self._look_up(pc.if_else(apart, pc.struct_field(parts, "letters"), ""), counts, self.model)
+            rest = self._look_up(pc.if_else(apart, pc.struct_field(parts, "rest"), words), counts, self.tokenizer)
+            ids_of_words = pc.binary_join_element_wise(letters, rest, NOTHING)
+        else:
+            ids_of_words = self._look_up(words, counts, self.tokenizer)
+        ends, ids = _ids_of(ids_of_words.take(places))
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
+
+
+def _as_bytes(lengths: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """Ids of consecutive words as one binary value per word."""
+    cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64) * 4
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths),
+                                 [None, pa.py_buffer(cuts), pa.py_buffer(ids.astype(np.int32))])
+
+
+def _ids_of(coded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word's ids end, after a first 0, and the ids of all words."""
+    _, cuts, data = coded.buffers()
+    ends = np.frombuffer(cuts, np.int64, len(coded) + 1) // 4
+    return ends, np.frombuffer(data or b"", np.int32, int(ends[-1]))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return _as_bytes(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words)), np.array(coded.ids))
+
+
+def text_slices(batch: pa.RecordBatch, rows: int = 64, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of whole groups of ``rows`` rows, of about ``size`` bytes at most unless one group has more."""
+    at = 0
+    while at < len(batch):
+        n = rows
+        while at + n < len(batch) and batch.slice(at, n + rows).nbytes <= size:
+            n += rows
+        yield batch.slice(at, n)
+        at += n
 
 
 @lru_cache(maxsize=1)
@@ -217,16 +292,14 @@ def pack_texts(docs: DataFrame, tokenizer_file: str | None = None, limits: Limit
             return found
 
         held = 0
-        for batch in batches:
-            for i in range(0, len(batch), 64):
-                part = batch.slice(i, 64)
-                prompts = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                texts = encoder.encode([t or "" for t in part.column(2).to_pylist()])
-                end = np.array([end_id], np.int32)
-                keys.append(part.column(0))
-                coded += [np.concatenate([p, t, end]) for p, t in zip(prompts, texts)]
-                loss += [len(t) + 1 for t in texts]
-                held += sum(map(len, coded[-len(part):]))
+        end = np.array([end_id], np.int32)
+        for part in (p for batch in batches for p in text_slices(batch, rows=64)):
+            prompts, texts = encoder.encode(part.column(1)), encoder.encode(part.column(2))
+            for i in range(0, len(part), 64):
+                keys.append(part.column(0).slice(i, 64))
+                coded += [np.concatenate([p, t, end]) for p, t in zip(prompts[i:i + 64], texts[i:i + 64])]
+                loss += [len(t) + 1 for t in texts[i:i + 64]]
+                held += sum(map(len, coded[-len(keys[-1]):]))
                 if held >= window_tokens:
                     yield flush()
                     held = 0
