@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidemark.llm.packing import WordEncoder
+from tidemark.llm.packing import WordEncoder, text_slices
 from tidemark.llm.token_files import BLOCK_IDS, TokenFile, TokenFileWriter, pack_bits, read_token_files, unpack_bits, \
     write_token_files
 
@@ -40,6 +40,13 @@ def test_any_range_of_a_file_can_be_read():
         assert file.ids(start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_short_documents_are_coded_many_at_a_time():
+    batch = pa.record_batch([pa.array(range(1000)), pa.array(["short"] * 900 + ["long " * 1000] * 100)], ["id", "text"])
+    slices = list(text_slices(batch, rows=64, size=100_000))
+    assert pa.Table.from_batches(slices).to_pydict() == batch.to_pydict()
+    assert [len(s) for s in slices] == [896, 64, 40]
+
+
 def test_documents_are_read_back_in_order(spark, scratch_dir):
     rows = [(3, "one two three", "x"), (1, None, None), (2, "", "y"), (5, "word " * 900, "z"), (5, "word " * 900, "z"),
             (4, "Ünï 中文", "q"), (None, "lost", "q")]

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.packing import worker_encoder
+from tidemark.llm.packing import text_slices, worker_encoder
 from tidemark.llm.tables import stored
 
 BLOCK_IDS = 1 << 16
@@ -171,10 +171,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
         with store.open_output_stream(f"{root}/{name}") as sink:
             writer = TokenFileWriter(sink, bits)
             for batch in (b for some in ([first], batches) for b in some):
-                for i in range(0, len(batch), 64):
-                    rows = batch.slice(i, 64)
-                    coded = [np.concatenate([ids, end]) for ids in
-                             encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
+                for rows in text_slices(batch):
+                    coded = [np.concatenate([ids, end]) for ids in encoder.encode(rows.column(1))]
                     writer.add(rows.column(0), coded)
                     for ids in coded:
                         if sections[-1][3] and sections[-1][3] + len(ids) > section_ids:
