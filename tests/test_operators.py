@@ -58,6 +58,19 @@ def test_sessionize_random_hot_key(spark):
     assert got == _sessions_by_hand(rows)
 
 
+def test_sessionize_some_rows_by_the_pauses_of_all(spark):
+    m = dt.timedelta(minutes=1)
+    early = dt.datetime(1969, 12, 31, 23, 50)
+    rows = [("a", T0, "view"), ("a", T0 + 25 * m, "scroll"), ("a", T0 + 50 * m, "buy"), ("a", T0 + 50 * m, "buy"),
+            ("a", T0 + 81 * m, "buy"), ("b", early, "scroll"), ("b", early + 20 * m, "buy"),
+            (None, T0, "buy"), ("c", None, "buy")]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, what string")
+    buys = df.filter("what = 'buy'").withColumn("n", F.lit(1))
+    want = [("a", T0, 1), ("a", T0, 1), ("a", T0 + 81 * m, 1), ("b", early, 1)]
+    got = sessionize(df, "k", "ts", rows=buys).select("k", "session_start", "n")
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_nearest_rank_matches_sorted_lists(spark):
     rnd = random.Random(9)
     rows = [("big", float(rnd.randint(0, 500))) for _ in range(5000)]

@@ -2,6 +2,7 @@
 
 import re
 
+from tidemark.operators.sessions import sessionize
 from tidemark.plans import clickstream, sales, stock
 
 
@@ -45,6 +46,14 @@ def test_sessions_never_window_raw_events_by_user_alone(spark, sf001):
             ", _b#" in spec.split(")")[0] or "_local#" in spec.split(")")[0]), line
 
 
+def test_sessionize_shuffles_only_the_rows_that_are_kept(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/web_events.parquet")
+    plan = _plan(sessionize(events, "device_id", "event_ts").filter("event_type = 'purchase'"))
+    # One scan has just the columns that tell where sessions start, the other just the purchases.
+    bare, bought = sorted((line for line in plan.splitlines() if "FileScan" in line), key=lambda x: "EqualTo(event_type,purchase)" in x)
+    assert "page_url" not in bare and "EqualTo(event_type,purchase)" in bought, plan
+
+
 def test_daily_stock_rows_are_dealt_out_by_their_number(spark):
     # Small in bytes, so that Spark alone would put all of them into one task.
     days = spark.range(2000).selectExpr("id % 50 AS product_id", "id AS day")

stockout_visits: carry only page views that met a stock-out, and purchases

Symptom: stockout_visits shuffled 547 MB for 0.10 GB of events and stock levels.
Evidence: events were deduplicated twice, because the second use needs fewer columns, and all of them were windowed and shuffled again to get their session, though few meet a stock-out.
Fix: clean events are checkpointed once; sessionize finds session starts from the first and last time of slices no longer than the pause, and joins them only to the rows that need one; stock levels are shuffled as in stock or not.
Effect: at 1 GB of input CPU 788 -> 666 s, shuffle 5.80 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.68 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 445 -> 219 MB; at 6 GB of input CPU 3726 -> 2686 s, shuffle 35.67 -> 20.03 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 4.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 837 -> 647 s, shuffle 5.72 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 411 -> 219 MB.

@@ -2,10 +2,10 @@
 
 The textbook plan, ``lag(ts) over (partition by key order by ts)``, sends every
 event of a key to one task; a scripted account holding a tenth of all events
-would then be sorted in a single task.  Here the window runs per
-(key, time bucket) instead, and only a one-row-per-bucket summary is ordered
-per key.  That summary is bounded by the covered time span, not by the number
-of events, so no task ever holds more than one bucket of one key.
+would then be sorted in a single task.  Here only a one-row-per-bucket summary
+of (key, time bucket) is ordered per key.  That summary is bounded by the
+covered time span, not by the number of events, so no task ever holds more than
+one bucket of one key.
 """
 
 from __future__ import annotations
@@ -15,42 +15,33 @@ from pyspark.sql import functions as F
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-               bucket_seconds: int = 3600, out: str = "session_start") -> DataFrame:
+               bucket_seconds: int = 3600, out: str = "session_start", rows: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the start time of the session each row belongs to.
 
     Rows of one ``key`` are ordered by ``ts``; a session starts at the first
     row and wherever the pause since the previous row is strictly longer than
     ``gap_seconds``.  Rows with equal ``ts`` always share a session.  Rows with
     a null key or time are dropped.
+
+    A bucket is never longer than the gap, so its rows share a session, and its
+    first and last time tell where sessions start.  If only some rows of ``df``
+    need their session, pass them as ``rows`` (other columns may be added):
+    they are returned, and all of ``df`` still counts for the pauses.
     """
     gap = gap_seconds * 1_000_000
-    bucket = bucket_seconds * 1_000_000
-    x = (df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-           .withColumn("_us", F.unix_micros(F.col(ts)))
-           .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket)).cast("long")))
+    us = F.unix_micros(F.col(ts))
+    bucket = us - F.pmod(us, F.lit(max(1, min(gap, bucket_seconds * 1_000_000))))
 
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
-    prev = F.lag("_us").over(in_bucket)
-    x = x.withColumn("_flag", prev.isNotNull() & (F.col("_us") - prev > gap))
-    x = x.withColumn("_start_in_b", F.max(F.when(F.col("_flag"), F.col("_us"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    def in_buckets(x: DataFrame) -> DataFrame:
+        return x.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_b", bucket)
 
     per_key = Window.partitionBy(key).orderBy("_b")
-    summary = (x.groupBy(key, "_b")
-                 .agg(F.min("_us").alias("_bmin"), F.max("_us").alias("_bmax"),
-                      F.max(F.when(F.col("_flag"), F.col("_us"))).alias("_last_flag")))
-    prev_max = F.lag("_bmax").over(per_key)
-    summary = summary.withColumn("_first_new", prev_max.isNull() | (F.col("_bmin") - prev_max > gap))
-    marker = F.coalesce(F.col("_last_flag"), F.when(F.col("_first_new"), F.col("_bmin")))
-    summary = summary.withColumn("_carry", F.last(marker, ignorenulls=True).over(
-        per_key.rowsBetween(Window.unboundedPreceding, -1)))
-
-    joined = x.join(summary.select(key, "_b", "_first_new", "_bmin", "_carry"), [key, "_b"])
-    start = F.coalesce(F.col("_start_in_b"),
-                       F.when(F.col("_first_new"), F.col("_bmin")),
-                       F.col("_carry"))
-    return (joined.withColumn(out, F.timestamp_micros(start))
-                  .drop("_us", "_b", "_flag", "_start_in_b", "_first_new", "_bmin", "_carry"))
+    buckets = in_buckets(df).groupBy(key, "_b").agg(F.min(us).alias("_first"), F.max(us).alias("_last"))
+    before = F.lag("_last").over(per_key)
+    starts = F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_first"))
+    sessions = buckets.withColumn("_start", starts).select(
+        key, "_b", F.timestamp_micros(F.max("_start").over(per_key)).alias(out))
+    return in_buckets(df if rows is None else rows).join(sessions, [key, "_b"]).drop("_b")
 
 
 MERGES = {"sum": F.sum, "min": F.min, "max": F.max}

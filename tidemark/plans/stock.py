@@ -92,10 +92,11 @@ def stock_outs(snapshots: DataFrame) -> DataFrame:
 
     Days that were not counted belong to the run around them.
     """
-    counted = by_product(snapshots.filter(F.col("stock_units").isNotNull()), snapshots)
-    days = counted.groupBy("product_id", "snapshot_date").agg(F.max("stock_units").alias("stock_units"))
-    refills = F.count_if(F.col("stock_units") > 0).over(Window.partitionBy("product_id").orderBy("snapshot_date"))
-    return (days.withColumn("_run", refills).filter(F.col("stock_units") <= 0).groupBy("product_id", "_run")
+    counted = snapshots.filter(F.col("stock_units").isNotNull()).select(
+        "product_id", "snapshot_date", (F.col("stock_units") > 0).alias("_in_stock"))
+    days = by_product(counted, snapshots).groupBy("product_id", "snapshot_date").agg(F.max("_in_stock").alias("_in_stock"))
+    refills = F.count_if("_in_stock").over(Window.partitionBy("product_id").orderBy("snapshot_date"))
+    return (days.withColumn("_run", refills).filter(~F.col("_in_stock")).groupBy("product_id", "_run")
                 .agg(F.min("snapshot_date").alias("out_from"), F.max("snapshot_date").alias("out_until")).drop("_run"))
 
 
@@ -103,22 +104,24 @@ def stockout_visits(spark: SparkSession, base: str) -> DataFrame:
     """Visits that met a product out of stock, and what they bought after looking at it.
 
     Stock-outs are spread over their days, so that a page view finds its
-    stock-out by product and day; a visit that meets one on two days is merged again.
+    stock-out by product and day.  All events tell where visits begin, but only
+    page views that met a stock-out, and purchases, are carried on from there.
     What a visit bought later is read off the last purchases of its two latest
     products, whatever the number of purchases.
     """
     t = ShopTables(spark, base)
     events = clean_events(t.web_events.select("event_id", "device_id", "event_type", "event_ts", "ingest_ts", "product_id"))
+    events = events.drop("event_id", "ingest_ts").checkpoint()
     visit = ["device_id", "session_start"]
-    seen = (sessionize(events, "device_id", "event_ts")
-            .filter(F.col("event_type").isin("page_view", "purchase") & F.col("product_id").isNotNull())
-            .groupBy(*visit, "product_id", "event_type", utc_date("event_ts").alias("day"))
-            .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")).checkpoint())
     out_days = stock_outs(t.inventory_snapshots).withColumn("day", F.explode(F.sequence("out_from", "out_until")))
-    met = (seen.filter("event_type = 'page_view'").join(out_days, ["product_id", "day"])
-               .groupBy("product_id", "out_from", "out_until", *visit).agg(F.min("first_ts").alias("met_ts")))
-
-    bought = seen.filter("event_type = 'purchase'").groupBy(*visit, "product_id").agg(F.max("last_ts").alias("bought_ts"))
+    views = (events.filter("event_type = 'page_view'").withColumn("day", utc_date("event_ts"))
+                   .join(out_days, ["product_id", "day"]).drop("day"))
+    purchases = events.filter("event_type = 'purchase' AND product_id IS NOT NULL")
+    seen = (sessionize(events, "device_id", "event_ts", rows=views.unionByName(purchases, allowMissingColumns=True))
+            .groupBy(*visit, "product_id", "event_type", "out_from", "out_until")
+            .agg(F.min("event_ts").alias("met_ts"), F.max("event_ts").alias("bought_ts")).checkpoint())
+    met = seen.filter("event_type = 'page_view'").drop("event_type", "bought_ts")
+    bought = seen.filter("event_type = 'purchase'").select(*visit, "product_id", "bought_ts")
     place = F.row_number().over(Window.partitionBy(*visit).orderBy(F.desc("bought_ts"), "product_id"))
     latest = (bought.withColumn("_place", place).filter("_place <= 2").groupBy(*visit)
                     .agg(F.max(F.when(F.col("_place") == 1, F.col("product_id"))).alias("_latest"),
