frequent_baskets: let tasks grow in number with the baskets, not in size

Symptom: frequent_baskets spilled 282 MB over 6.9 million order lines (150 MB of tables), with 4 GB for six tasks.
Evidence: FP-growth keeps its trees in memory, far larger than the rows, while Spark dealt out baskets by their bytes and the trees by a fixed number of partitions; a task held up to 3307 MB. Baskets of one or two products were mined too.
Fix: baskets and trees are dealt out by their number, and only baskets that can hold a set of three are mined; all still count for the support.
Effect: at 1 GB of input CPU 789 -> 610 s, shuffle 0.45 -> 0.47 GB, spill 0.27 -> 0.00 GB, read 0.52 -> 0.37 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 899 -> 301 MB; at 6 GB of input CPU 4801 -> 2519 s, shuffle 2.82 -> 3.43 GB, spill 2.08 -> 0.00 GB, read 3.05 -> 2.22 GB, longest task 283 -> 4 s, peak JVM execution memory of a task 2660 -> 263 MB; with hot keys, at 1 GB of input CPU 500 -> 595 s, shuffle 0.35 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.35 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 706 -> 182 MB.

@@ -6,23 +6,32 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.common import orders_by_id
 from tidemark.sources.tables import ShopTables
 
+# A basket takes up to a tree node for each two of its products, far more than its row,
+# so tasks are sized by these counts and not by bytes.
+TASK_LINES = 100_000
+TASK_BASKETS = 6_000
+
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, min_products: int = 3) -> DataFrame:
     """Sets of products that at least ``min_baskets`` rows of ``baskets`` (array ``items``) contain.
 
     FP-growth forms no candidate sets: each task grows the sets that end in
     its own products, and the best-sellers come first in every basket, so they
-    add the shortest branches.
+    add the shortest branches.  Baskets with fewer products than a set only
+    count for the support.
     """
     n = baskets.count()
-    if n < min_baskets:
+    large = baskets.filter(F.size("items") >= min_products)
+    n_large = large.count()
+    if n_large < min_baskets:
         return baskets.sparkSession.createDataFrame(
             [], "product_ids array<bigint>, n_products int, n_baskets bigint, support double")
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 1 + n_large // TASK_BASKETS
     # Half a basket less, so that rounding never asks for one more than min_baskets.
-    model = FPGrowth(minSupport=(min_baskets - 0.5) / n, numPartitions=tasks).fit(baskets)
+    model = FPGrowth(minSupport=(min_baskets - 0.5) / n_large, numPartitions=tasks).fit(large)
     return model.freqItemsets.filter(F.size("items") >= min_products).select(
         F.array_sort("items").alias("product_ids"), F.size("items").alias("n_products"),
         F.col("freq").alias("n_baskets"), (F.col("freq") / F.lit(float(n))).alias("support"))
@@ -32,6 +41,8 @@ def frequent_baskets(spark: SparkSession, base: str, min_baskets: int = 5) -> Da
     """Sets of three or more products in at least ``min_baskets`` orders, with their support."""
     t = ShopTables(spark, base)
     sold = t.order_lines.filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
-    baskets = (sold.select("order_id", "product_id").join(t.shop_orders.select("order_id"), "order_id", "left_semi")
+    tasks = 1 + t.order_lines.count() // TASK_LINES
+    baskets = (sold.select("order_id", "product_id").repartition(tasks, "order_id")
+                   .join(orders_by_id(t.shop_orders.repartition(tasks, "order_id")), "order_id")
                    .groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
     return frequent_sets(baskets.select("items").checkpoint(), min_baskets)
