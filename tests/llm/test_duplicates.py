@@ -6,10 +6,12 @@ import random
 import numpy as np
 import xxhash
 
+from tidemark.llm import embedding_dedup
 from tidemark.llm.embedding_dedup import near_duplicate_vectors
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.links import spanning_links
 from tidemark.llm.simhash_dedup import covering_masks, fingerprint_links, near_duplicate_groups, text_fingerprint
+from tidemark.llm.tables import stored
 
 
 def components(nodes, links):
@@ -95,6 +97,31 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], schema), 0.93).count() == 0
 
 
+def test_equal_vectors_keep_signed_zeros_and_repeated_ids_together(spark):
+    rows = [(5, [0.0, 2.0], 1), (3, [-0.0, 2.0], 1), (4, [0.0, 2.0], 2), (3, [-0.0, 2.0], 1), (8, [2.0, -0.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = sorted(tuple(r) for r in near_duplicate_vectors(df, 0.93).collect())
+    assert got == [(3, 2, 3, True), (3, 2, 3, True), (4, 0, 4, True), (5, 2, 3, False), (8, 0, 8, True)]
+
+
+def test_vectors_are_not_evaluated_again_for_each_component_or_comparison(spark, monkeypatch):
+    plans = {}
+
+    def stored_with_plan(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(embedding_dedup, "stored", stored_with_plan)
+    df = spark.createDataFrame([(1, [1.0, 2.0], 1), (2, [2.0, 1.0], 1)], "vec_id bigint, embedding array<double>, label int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        final = near_duplicate_vectors(df, 0.93)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SQRT(" in plans["vector_classes"] and "/ SQRT(" not in plans["vector_classes"]
+    assert "Sort [_hash" in final and "Sort [label" not in final, final
+
+
 def test_later_passages_go(spark):
     passage = "first line\nsecond line\n\nthird line\nfourth line"
     rows = [(2, f"own\n{passage}\nend", 1), (1, passage, 2), (3, "first line\nsecond line", 3), (4, None, 4),

@@ -141,8 +141,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float, cell_rows: i
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     classes = (rows.groupBy("label", "vector")
                    .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-                   .withColumn("dims", F.size("vector")).withColumn("norm", norm)
-                   .withColumn("unit", F.transform("vector", lambda x: x / F.col("norm"))).drop("norm"))
+                   .withColumn("dims", F.size("vector"))
+                   .withColumn("unit", F.zip_with("vector", F.array_repeat(norm, F.size("vector")), lambda x, n: x / n)))
     classes = stored(classes, "vector_classes")
     pivots = _pivots(classes, cell_rows)
     radii = _radii(classes, pivots)
@@ -191,7 +191,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float, cell_rows: i
     named = (classes.join(counts, "id").join(groups.withColumnRenamed("vertex", "id"), "id", "left")
                     .select("label", "vector", (F.col("links") + F.col("copies") - 1).alias("n_links"),
                             F.coalesce("component", "id").alias("component_id")))
-    linked = rows.join(named, ["label", "vector"]).select("id", "n_links", "component_id")
+    # Sorting evaluates the vectors of two rows at each comparison; with their hash first, it rarely gets that far.
+    by_hash = F.xxhash64("label", "vector")
+    linked = (rows.withColumn("_hash", by_hash).join(named.withColumn("_hash", by_hash), ["_hash", "label", "vector"])
+                  .select("id", "n_links", "component_id"))
     return linked.union(alone).select(
         F.col("id").alias(id_col), "n_links", "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
